@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.timecalc import floor_div, seconds_between
 
 MAX_DISCOUNT = 90
-CENT = F.lit(Decimal("0.01"))
+CENT = Decimal("0.01")
 
 
 def _clamp(value: Column, low: int, high: int) -> Column:
@@ -70,7 +70,7 @@ def life_used_pct(listed_at: Column, expires_at: Column, as_of: Column) -> Colum
 
 def price_after(base_price: Column, percent_off: Column) -> Column:
     """``base_price`` less ``percent_off`` percent, rounded half up to cents."""
-    return F.round(base_price * (F.lit(100) - percent_off) * CENT, 2).cast("decimal(10,2)")
+    return F.round(base_price * (F.lit(100) - percent_off) * F.lit(CENT), 2).cast("decimal(10,2)")
 
 
 def countdown(seconds_left: Column) -> Column:
