@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.functions.timecalc import epoch_seconds
+from shelflife.session import checkpoint_dir
 
 _PID = "__split"
 _LOCAL = "__local"
@@ -27,10 +28,15 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], out: str,
     The order must be total (unique keys). Rows are range-partitioned on the
     order, numbered within each range, and shifted by the counts of the
     ranges before it; only the per-range counts meet in one place.
+
+    Range bounds come from a sample, and a recomputed upstream shuffle may
+    present rows in another order, so the range assignment is checkpointed
+    once and both the numbering and the counts read that same copy.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = splits or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*order)))
     counts = local.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
