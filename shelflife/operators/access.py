@@ -18,24 +18,28 @@ def actor_roles(t: Store) -> DataFrame:
     return t.accounts.select(F.col("id").alias("actor_id"), F.col("role").alias("actor_role"))
 
 
-def seller_order_owners(t: Store, orders: DataFrame) -> DataFrame:
-    """Distinct (seller, order) ownership pairs for the given order ids only."""
-    lines = (t.order_lines.select("order_id", "product_id")
-             .join(orders.select("order_id").distinct(), "order_id", "left_semi").distinct())
+def seller_order_owners(t: Store, orders: DataFrame | None = None) -> DataFrame:
+    """Distinct (seller, order) ownership pairs, for the given order ids only if any."""
+    lines = t.order_lines.select("order_id", "product_id")
+    if orders is not None:
+        lines = lines.join(orders.select("order_id").distinct(), "order_id", "left_semi")
+    lines = lines.distinct()
     products = t.products.select(F.col("id").alias("product_id"), F.col("seller_id").alias("owner_id"))
     return lines.join(products, "product_id").select("owner_id", "order_id").distinct()
 
 
-def order_access(t: Store, req: DataFrame) -> DataFrame:
+def order_access(t: Store, req: DataFrame, narrow: bool = True) -> DataFrame:
     """Add order facts and ownership flags to requests with ``actor_id``, ``order_id``.
 
     Adds ``actor_role``, ``order_exists``, ``order_customer``, ``order_status``
     and ``seller_owns`` (the actor owns a product on one of the order's lines).
+    ``narrow`` limits the ownership pairs to the requested orders first (not
+    possible when ``req`` is a stream).
     """
     orders = t.shop_orders.select(F.col("id").alias("order_id"),
                                   F.col("customer_id").alias("order_customer"),
                                   F.col("status").alias("order_status"))
-    owners = seller_order_owners(t, req).select(
+    owners = seller_order_owners(t, req if narrow else None).select(
         F.col("owner_id").alias("actor_id"), "order_id", F.lit(True).alias("seller_owns"))
     return (req.join(actor_roles(t), "actor_id", "left")
             .join(orders, "order_id", "left")
