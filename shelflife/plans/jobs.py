@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelflife.operators import access, alerts, cart, catalog, integrity, orders, reports
 from shelflife.plans import accounts, alert_changes, cart_changes, catalog_changes, checkout, lifecycle
+from shelflife.plans import checkout_run as cart_week
 from shelflife.session import output_dir
 from shelflife.sources import requests as request_log
 from shelflife.sources.snapshot import read_written, write_snapshot, write_table
@@ -172,6 +173,12 @@ def place_orders(spark: SparkSession, path: str) -> DataFrame:
     return _write_outcome(spark, outcome, tables)
 
 
+def checkout_run(spark: SparkSession, path: str) -> DataFrame:
+    """The week's cart and checkout requests together, written as a new snapshot."""
+    outcome, tables = cart_week.checkout_run(_store(spark, path))
+    return _write_outcome(spark, outcome, tables)
+
+
 def cancel_orders(spark: SparkSession, path: str) -> DataFrame:
     outcome, tables = lifecycle.cancel_orders(_store(spark, path))
     return _write_outcome(spark, outcome, tables)

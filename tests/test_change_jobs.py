@@ -188,3 +188,34 @@ def test_toggle_users(spark, folder):
     outcome, table_after = accounts.toggle_users(load_store(spark, folder))
     assert by_id(outcome, "request_id", ["outcome", "is_active_after"]) == want
     assert table(table_after, ["is_active"]) == {k: (v["is_active"],) for k, v in s.accounts.items()}
+
+
+def test_checkout_run(spark, folder):
+    from shelflife.plans import checkout_run
+
+    s = sm.Store(folder)
+    want = {}
+    for r in sm.first_copies(s.t["shop_requests"], {"lock", "set_quantity", "remove_item", "checkout"}):
+        if r["kind"] == "lock":
+            ok, reason, _ = s.lock(r)
+            want[r["request_id"]] = ("lock", ok, None if ok else reason, None)
+        elif r["kind"] == "set_quantity":
+            ok, _ = s.set_quantity(r)
+            want[r["request_id"]] = ("set_quantity", ok, None, None)
+        elif r["kind"] == "remove_item":
+            want[r["request_id"]] = ("remove_item", s.remove_item(r), None, None)
+        else:
+            placed, reason, oid, _ = s.checkout(r)
+            want[r["request_id"]] = ("checkout", placed, reason, oid)
+    outcome, tables = checkout_run.checkout_run(load_store(spark, folder))
+    got = {r["request_id"]: (r["kind"], r["outcome"] == "accepted", r["reason"], r["order_id"])
+           for r in outcome.collect()}
+    assert {k: v for k, v in got.items() if want.get(k) != v} == {}
+    assert set(got) == set(want)
+    cols = ["customer_id", "product_id", "quantity", "locked_price", "lock_expires_at", "created_at"]
+    assert table(tables["cart_locks"], cols) == {k: tuple(v[c] for c in cols) for k, v in s.cart.items()}
+    assert table(tables["products"], ["stock"]) == {k: (v["stock"],) for k, v in s.products.items()}
+    lines = {r["id"]: (r["order_id"], r["product_id"], r["quantity"], r["unit_price"], r["discount_pct"])
+             for r in tables["order_lines"].collect()}
+    assert lines == {x["id"]: (x["order_id"], x["product_id"], x["quantity"], x["unit_price"], x["discount_pct"])
+                     for x in s.lines}
