@@ -44,8 +44,10 @@ def first_copies(requests: DataFrame, kinds: Iterable[str] | None = None,
     """One row per ``request_id``: its earliest received copy, kind normalised.
 
     An aggregate on ``request_id`` (map-side partial aggregation, no hot
-    keys) keeps the least ``(received_at, ...)`` struct, which is
-    deterministic even for exact copies.
+    keys) keeps the least ``(received_at, ...)`` struct: copies that arrived
+    at the same instant are ordered by their other columns in schema order,
+    NULLs first, so the choice is deterministic. Kinds are filtered before
+    the aggregate, so a job shuffles only the copies of its own kinds.
     """
     df = requests.withColumn("kind", normal_kind(F.col("kind")))
     if kinds is not None:
