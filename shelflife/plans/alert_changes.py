@@ -19,6 +19,7 @@ from shelflife.functions.sequence import number_rows, with_max_id
 from shelflife.functions.timecalc import TimeLike
 from shelflife.operators.access import actor_roles
 from shelflife.operators.alerts import ALERT_COLUMNS, trigger_alerts
+from shelflife.session import checkpoint_dir
 from shelflife.sources.requests import first_copies
 from shelflife.sources.tables import Store
 
@@ -80,7 +81,10 @@ def _replay(t: Store, events: DataFrame) -> DataFrame:
     stale_rows = live.filter(F.col("__stale")).select(
         *effective.drop("existed", "applied").columns).withColumn("existed", F.lit(True)) \
         .withColumn("applied", F.lit(False))
-    return effective.unionByName(stale_rows).drop("__removal_no", "__stale", "__initial")
+    replayed = effective.unionByName(stale_rows).drop("__removal_no", "__stale", "__initial")
+    # Outcomes, new ids and the final table all read the replay; keep one copy.
+    checkpoint_dir(t.spark)
+    return replayed.checkpoint()
 
 
 def _final_table(t: Store, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
