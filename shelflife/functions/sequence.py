@@ -50,6 +50,23 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], out: str,
             .drop(_PID, _LOCAL, _OFFSET))
 
 
+def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], out: str) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each key in ``order`` (which must end in a unique column).
+
+    Same result as ``row_number()`` over ``Window.partitionBy(keys)``, but a
+    key holding a large share of the rows is spread over several range
+    partitions instead of one task: rows are numbered globally by
+    (keys, order), and each key's first number is subtracted. Keys must not
+    be NULL.
+    """
+    keys = list(keys)
+    numbered = number_rows(df, [*[F.col(k) for k in keys], *order], "__global")
+    firsts = numbered.groupBy(*keys).agg(F.min("__global").alias("__first"))
+    return (numbered.join(firsts, keys)
+            .withColumn(out, (F.col("__global") - F.col("__first") + 1).cast("int"))
+            .drop("__global", "__first"))
+
+
 def time_bucket(ts: Column, seconds: int = 3600) -> Column:
     """A coarse bucket of a time, used to split a hot key's rows."""
     return F.floor(epoch_seconds(ts) / seconds).cast("long")

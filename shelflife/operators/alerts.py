@@ -6,10 +6,11 @@ life left) with their target, and latch once fired.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions import pricing
+from shelflife.functions.sequence import number_within
 from shelflife.functions.timecalc import TimeLike, at, floor_div, plus_seconds, seconds_between
 from shelflife.sources.tables import Store
 
@@ -31,17 +32,16 @@ def alert_status(t: Store, as_of: TimeLike, user: int | None = None) -> DataFram
         alerts = alerts.filter(F.col("user_id") == F.lit(user))
     current = pricing.display_discount(F.col("listed_at"), F.col("expires_at"), now)
     fired = F.col("triggered") | (F.col("current_discount") >= F.col("target_discount"))
-    w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc_nulls_last(),
-                                              F.col("alert_id").desc())
-    return (_with_product(t, alerts).withColumn("current_discount", current)
+    rows = (_with_product(t, alerts).withColumn("current_discount", current)
             .select("alert_id", "user_id", "product_id", "name", "category_name",
                     "target_discount", "current_discount",
                     pricing.countdown(seconds_between(now, F.col("expires_at"))).alias("countdown"),
-                    fired.alias("effective"), F.col("triggered").alias("stored"),
-                    F.row_number().over(w).cast("int").alias("position"))
-            .select("alert_id", "user_id", "product_id", "name", "category_name", "target_discount",
-                    "current_discount", "countdown", F.col("effective").alias("triggered"),
-                    (F.col("effective") & ~F.col("stored")).alias("newly_fired"), "position"))
+                    fired.alias("effective"), F.col("triggered").alias("stored"), "created_at"))
+    ranked = number_within(rows, ["user_id"], [F.col("created_at").desc_nulls_last(), F.col("alert_id").desc()],
+                           "position")
+    return ranked.select("alert_id", "user_id", "product_id", "name", "category_name", "target_discount",
+                         "current_discount", "countdown", F.col("effective").alias("triggered"),
+                         (F.col("effective") & ~F.col("stored")).alias("newly_fired"), "position")
 
 
 def trigger_alerts(t: Store, as_of: TimeLike, alerts: DataFrame | None = None

@@ -6,9 +6,10 @@ while that deadline is still ahead of the as-of time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflife.functions.sequence import number_within
 from shelflife.functions.timecalc import TimeLike, at, floor_div, seconds_between
 from shelflife.sources.tables import Store
 
@@ -33,16 +34,15 @@ def cart_lines(t: Store, as_of: TimeLike, customer: int | None = None) -> DataFr
     if customer is not None:
         cart = cart.filter(F.col("customer_id") == F.lit(customer))
     lock_sec = seconds_between(now, F.col("lock_expires_at"))
-    w = Window.partitionBy("customer_id").orderBy(F.col("cart_id").desc())
-    return (_with_product(t, cart)
+    rows = (_with_product(t, cart)
             .withColumn("lock_sec", lock_sec)
             .select("cart_id", "customer_id", "product_id", "name", "category_name", "base_price",
                     "expires_at", "stock", "quantity", "locked_price", "lock_expires_at", "lock_sec",
                     (F.col("lock_sec") <= 0).alias("expired"), _line_total().alias("line_total"),
                     F.when(F.col("lock_sec") > 0, floor_div(F.col("lock_sec") + 59, F.lit(60)))
                     .alias("minutes_left"),
-                    ((F.col("lock_sec") > 0) & (F.col("lock_sec") < WARN_BELOW_S)).alias("warning"),
-                    F.row_number().over(w).cast("int").alias("position")))
+                    ((F.col("lock_sec") > 0) & (F.col("lock_sec") < WARN_BELOW_S)).alias("warning")))
+    return number_within(rows, ["customer_id"], [F.col("cart_id").desc()], "position").select(*rows.columns, "position")
 
 
 def checkout_lines(t: Store, as_of: TimeLike, customer: int | None = None) -> DataFrame:

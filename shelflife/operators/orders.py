@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflife.functions.sequence import number_within
 from shelflife.functions.text import contains_pattern, leading_int, order_code, status_label
 from shelflife.sources.tables import Store
 
@@ -70,11 +71,10 @@ def customer_orders(t: Store, customer: int | None = None) -> DataFrame:
                                   "status", "total_amount", "delivery_address", "delivery_city")
     if customer is not None:
         orders = orders.filter(F.col("customer_id") == F.lit(customer))
-    w = Window.partitionBy("customer_id").orderBy(*newest_first())
-    return (orders.join(line_rollup(t.order_lines), "order_id")
-            .select("order_id", "customer_id", "created_at", "status", "total_amount",
-                    "delivery_address", "delivery_city", "items", "item_count", "total_qty",
-                    F.row_number().over(w).cast("int").alias("position")))
+    rows = orders.join(line_rollup(t.order_lines), "order_id").select(
+        "order_id", "customer_id", "created_at", "status", "total_amount", "delivery_address", "delivery_city",
+        "items", "item_count", "total_qty")
+    return number_within(rows, ["customer_id"], newest_first(), "position").select(*rows.columns, "position")
 
 
 def order_receipts(t: Store, customer: int | None = None) -> DataFrame:
@@ -166,11 +166,11 @@ def seller_orders(t: Store, seller: int | None = None, status: str | None = None
     customers = t.accounts.select(F.col("id").alias("customer_id"),
                                   F.col("name").alias("customer_name"),
                                   F.col("email").alias("customer_email"))
-    w = Window.partitionBy("seller_id").orderBy(*newest_first())
-    return (seller_pairs(t, seller).join(orders, "order_id").join(customers, "customer_id")
-            .select("seller_id", "order_id", "created_at", "status", "total_amount",
-                    "customer_name", "customer_email",
-                    F.row_number().over(w).cast("int").alias("position")))
+    rows = (seller_pairs(t, seller).join(orders, "order_id").join(customers, "customer_id")
+            .select("seller_id", "order_id", "created_at", "status", "total_amount", "customer_name",
+                    "customer_email"))
+    # A large seller is numbered across several range partitions, not in one task.
+    return number_within(rows, ["seller_id"], newest_first(), "position").select(*rows.columns, "position")
 
 
 def seller_order_lines(t: Store, seller: int | None = None) -> DataFrame:
