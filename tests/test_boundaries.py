@@ -100,3 +100,29 @@ def test_list_price_is_cut_then_rounded_and_null_at_full_discount(spark):
     got = {r["line_id"]: r["list_price"] for r in orders.receipt_lines(t).collect()}
     # 10 / 0.6667 = 14.999250..., cut to 14.999250, rounded to 15.00.
     assert got == {1: Decimal("15.00"), 2: None, 3: Decimal("10.00"), 4: Decimal("10.00")}
+
+
+def test_constraint_audit_finds_planted_violations(spark):
+    from shelflife.operators.integrity import check_constraints
+
+    # Invented rows, each breaking one declared rule.
+    t = store(
+        spark,
+        accounts=[(2, "Seller", "s@example.test", "seller", None, None, True, None),
+                  (3, "A", "Dup@Example.test", "customer", None, None, True, None),
+                  (4, "B", "dup@exámple.test", "customer", None, None, True, None),
+                  (5, "C", "c@example.test", "boss", "0" * 21, None, True, None),
+                  (6, None, "d@example.test", "customer", None, None, True, None)],
+        categories=[(1, "Crème Pâtisserie", None, None)],
+        products=[product(1, T - H, T + H), product(1, T - H, T + H), product(7, T - H, T + H, category=99)],
+        payments=[(1, 50, Decimal("1.00"), "cod", "pending", None, None),
+                  (2, 50, Decimal("1.00"), "cheque", "pending", None, None)],
+    )
+    got = {(r["table_name"], r["id"], r["rule"], r["column_name"]) for r in check_constraints(t).collect()}
+    assert {("accounts", 3, "unique", "email"), ("accounts", 4, "unique", "email"),
+            ("accounts", 5, "enum", "role"), ("accounts", 5, "length", "phone"),
+            ("accounts", 6, "not_null", "name"), ("products", 1, "primary_key", "id"),
+            ("products", 7, "foreign_key", "category_id"), ("payments", 1, "unique", "order_id"),
+            ("payments", 2, "unique", "order_id"), ("payments", 2, "enum", "method"),
+            ("payments", 1, "foreign_key", "order_id")} <= got
+    assert ("accounts", 2, "unique", "email") not in got
