@@ -219,3 +219,19 @@ def test_checkout_run(spark, folder):
              for r in tables["order_lines"].collect()}
     assert lines == {x["id"]: (x["order_id"], x["product_id"], x["quantity"], x["unit_price"], x["discount_pct"])
                      for x in s.lines}
+
+
+def test_checkout_run_order_tables(spark, folder):
+    from shelflife.plans import checkout_run
+
+    s = sm.Store(folder)
+    for r in sm.first_copies(s.t["shop_requests"], {"lock", "set_quantity", "remove_item", "checkout"}):
+        getattr(s, r["kind"])(r)
+    _, tables = checkout_run.checkout_run(load_store(spark, folder))
+    cols = ["customer_id", "total_amount", "status", "delivery_name", "delivery_phone", "delivery_address",
+            "delivery_city", "notes", "created_at"]
+    assert table(tables["shop_orders"], cols) == {k: tuple(v[c] for c in cols) for k, v in s.orders.items()}
+    cols = ["order_id", "amount", "method", "status", "transaction_ref", "paid_at"]
+    assert table(tables["payments"], cols) == {k: tuple(v[c] for c in cols) for k, v in s.payments.items()}
+    cols = ["order_id", "status", "note", "changed_by", "changed_at"]
+    assert table(tables["order_tracking"], cols) == {x["id"]: tuple(x[c] for c in cols) for x in s.tracking}
