@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.llm import quality, sharding, source_mix, url_reputation
+from shelflife.llm import byte_bpe, quality, secret_scan, sharding, source_mix, token_files, url_reputation
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
@@ -41,3 +41,34 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality.judge_quality(_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document. A source is an owner; its languages are its repositories."""
+    docs = _table(spark, folder, "documents")
+    found = secret_scan.scan_secrets(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex",
+                        F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans", "n_examples")
+
+
+def document_tokens(spark: SparkSession, folder: str, ranks: bytes | None = None) -> DataFrame:
+    """Encode every document, decode its ids again, and give digests of both.
+
+    ``ranks`` is a rank file's contents; the default is the multilingual one in the folder TOKENIZER_DIR.
+    """
+    ranks = ranks or byte_bpe.default_ranks()
+    ids = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode_column(F.col("text"), ranks).alias("ids"))
+    both = ids.select("doc_id", "ids", byte_bpe.decode_column(F.col("ids"), ranks).alias("decoded"))
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_files(spark: SparkSession, folder: str, definition: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write every document's token ids to compressed files and list what the files hold.
+
+    ``definition`` is the JSON of a ``tokenizers`` file; the default is the word vocabulary in
+    the folder TOKENIZER_DIR. The files go to a fresh folder under ``spark.checkpoint.dir``.
+    """
+    to = token_files.new_folder(spark)
+    token_files.write_token_files(_table(spark, folder, "documents"), to, definition or token_files.default_tokenizer(), end_id)
+    return token_files.read_token_files(spark, to, token_files.crc32, "long").withColumnRenamed("ids", "ids_crc32")

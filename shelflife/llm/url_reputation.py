@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflife.session import checkpoint_dir
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Suffixes of two labels under which names are registered.
@@ -84,7 +86,9 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.645) ->
             .groupBy("host").agg(F.sum(F.col("good").cast("double")).alias("good"),
                                  F.count(F.lit(1)).cast("double").alias("n")))
     domain, suffix = registered_domain(F.col("host"))
-    seen = seen.withColumns({"domain": domain, "suffix": suffix})
+    # Every level below is built from these few counts; the pages are read once.
+    checkpoint_dir(hosts.sparkSession)
+    seen = seen.withColumns({"domain": domain, "suffix": suffix}).checkpoint()
     domains = seen.groupBy("suffix", "domain").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     suffixes = domains.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     overall = suffixes.agg(F.coalesce(F.sum("good") / F.sum("n"), F.lit(0.5)).alias("share")).scalar()
