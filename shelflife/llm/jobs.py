@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.llm import byte_bpe, quality, secret_scan, sharding, source_mix, token_files, url_reputation
+from shelflife.llm import byte_bpe, near_dups, quality, secret_scan, sharding, source_mix, token_files, url_reputation
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
@@ -72,3 +72,8 @@ def document_token_files(spark: SparkSession, folder: str, definition: str | Non
     to = token_files.new_folder(spark)
     token_files.write_token_files(_table(spark, folder, "documents"), to, definition or token_files.default_tokenizer(), end_id)
     return token_files.read_token_files(spark, to, token_files.crc32, "long").withColumnRenamed("ids", "ids_crc32")
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it is the one to keep."""
+    return near_dups.near_duplicates(_table(spark, folder, "documents"))
