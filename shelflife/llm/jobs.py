@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.llm import byte_bpe, near_dups, quality, secret_scan, sharding, source_mix, token_files, url_reputation
+from shelflife.llm import byte_bpe, line_dedup, near_dups, quality, secret_scan, sharding, source_mix, token_files, url_reputation, vector_dups
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
@@ -77,3 +77,13 @@ def document_token_files(spark: SparkSession, folder: str, definition: str | Non
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
     return near_dups.near_duplicates(_table(spark, folder, "documents"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vector_dups.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier line repeats."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
