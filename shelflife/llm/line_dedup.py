@@ -14,10 +14,10 @@ another one, and only for places in the other half.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.llm.text import n_words, single_spaced
+from shelflife.llm.text import single_spaced
 from shelflife.session import checkpoint_dir
 
 MIN_WORDS = 10
@@ -25,30 +25,35 @@ MIN_WORDS = 10
 
 def _lines(docs: DataFrame) -> DataFrame:
     """doc_id, line (its number), words (single-spaced) and a hash of them, for each line with a word."""
+    flat = single_spaced(F.col("text"), "\t\x0b\x0c\r")  # whole texts first, which saves work per line
     lines = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    return (lines.withColumn("words", single_spaced(F.col("words"))).filter("words <> ''")
+        "doc_id", F.posexplode(F.split(flat, "\n")).alias("line", "words"))
+    return (lines.withColumn("words", F.trim("words")).filter("words <> ''")
             .withColumn("key", F.xxhash64("words")))
 
 
-def _halves(words: Column) -> Column:
-    """Hashes of both halves, cut for the line's own length and for one word less, with the places left to edit."""
-    w, keys = F.split(words, " "), []
-    n = F.size(w)
+def _halves(lines: DataFrame) -> DataFrame:
+    """Add ``halves``: hashes of both halves of each line, with the places left to edit.
+
+    A line is cut for its own length and for one word less, as a shorter line would be. Lines
+    under ``MIN_WORDS`` words have none.
+    """
+    keys, n = [], F.size("__w")
     for less in (0, 1):
         length = n - less
         half = F.floor(length / 2).cast("int")
-        keys.append(F.struct(F.xxhash64(length, F.lit("start"), F.slice(w, F.lit(1), half)).alias("half"),
+        keys.append(F.struct(F.xxhash64(length, F.lit("start"), F.slice("__w", F.lit(1), half)).alias("half"),
                              half.alias("low"), n.alias("high")))
-        keys.append(F.struct(F.xxhash64(length, F.lit("end"), F.slice(w, half - length, length - half)).alias("half"),
+        keys.append(F.struct(F.xxhash64(length, F.lit("end"), F.slice("__w", half - length, length - half)).alias("half"),
                              F.lit(0).alias("low"), (half + 1).alias("high")))
-    return F.array(*keys)
+    return (lines.withColumn("__w", F.split("words", " "))
+            .withColumn("halves", F.when(n >= MIN_WORDS, F.array(*keys))).drop("__w"))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
     """(variant, key, first) for every word deleted and every gap at places ``low`` to ``high`` of each line."""
     line = Window.partitionBy("key").orderBy("place")
-    before, behind = line.rowsBetween(Window.unboundedPreceding, -1), line.rowsBetween(1, Window.unboundedFollowing)
+    so_far = line.rowsBetween(Window.unboundedPreceding, 0)
     n = F.size(F.split("words", " "))
     words = lines.select("key", "first", "low", "high", n.alias("n"), F.posexplode(F.split("words", " ")).alias("place", "word"))
     # Sums of 40-bit hashes cannot overflow in a line of up to 8 million words.
@@ -56,8 +61,8 @@ def _variants(lines: DataFrame) -> DataFrame:
         "left": F.shiftrightunsigned(F.xxhash64("word", "place"), 24),
         "right": F.shiftrightunsigned(F.xxhash64("word", F.col("n") - F.col("place"), F.lit("right")), 24)})
     none = F.lit(0).cast("long")
-    words = words.withColumns({"head": F.coalesce(F.sum("left").over(before), none),
-                               "tail": F.coalesce(F.sum("right").over(behind), none)})
+    words = words.withColumns({"head": F.sum("left").over(so_far) - F.col("left"),
+                               "tail": F.sum("right").over(Window.partitionBy("key")) - F.sum("right").over(so_far)})
     deleted = F.xxhash64("head", "tail", F.col("n") - 1)
     gap = F.xxhash64("head", F.col("tail") + F.col("right"), "n")
     last_gap = F.when(F.col("place") == F.col("n") - 1, F.xxhash64(F.col("head") + F.col("left"), none, "n"))
@@ -71,14 +76,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     lines = _lines(docs)
     place = F.struct("doc_id", "line")
-    halves = F.when(n_words(F.col("words")) >= MIN_WORDS, _halves(F.col("words")))
-    firsts = (lines.select("key", place.alias("place"), halves.alias("halves"))
+    firsts = (_halves(lines).select("key", place.alias("place"), "halves")
               .groupBy("key").agg(F.min("place").alias("first"), F.first("halves").alias("halves")).checkpoint())
 
-    parts = firsts.select("key", "first", F.explode("halves").alias("h")).select("key", "first", "h.*")
+    parts = firsts.select("key", F.explode("halves").alias("h")).select("key", "h.*")
     shared = parts.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
-    open_ = (parts.join(shared, "half").groupBy("key")
-             .agg(F.first("first").alias("first"), F.min("low").alias("low"), F.max("high").alias("high")))
+    open_ = parts.join(shared, "half").groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    open_ = open_.join(firsts.select("key", "first"), "key")
     texts = lines.join(open_.withColumns({"doc_id": F.col("first.doc_id"), "line": F.col("first.line")}),
                        ["key", "doc_id", "line"])
     # Rows that repeat a doc_id and its text would otherwise add up in one line.

@@ -9,14 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def single_spaced(text: Column) -> Column:
+def single_spaced(text: Column, spaces: str = "\t\n\x0b\x0c\r") -> Column:
     """``text`` with one space between words and none at either end; '' for NULL.
 
-    Plain byte replacements do this several times faster than a regular expression.
+    ``spaces`` are the characters that count as spaces, beside the space itself. Plain byte replacements do this several times faster than a regular expression.
     Each pass halves runs of spaces; the expression settles what is left of runs over 64.
     """
     flat = F.coalesce(text, F.lit(""))
-    for space in "\t\n\x0b\x0c\r":
+    for space in spaces:
         flat = F.replace(flat, F.lit(space), F.lit(" "))
     for _ in range(6):
         flat = F.replace(flat, F.lit("  "), F.lit(" "))

@@ -38,12 +38,13 @@ class WordTokenizer:
     """Encodes whole texts with a ``tokenizers`` file whose tokens never span white space.
 
     The vocabulary lower-cases texts and drops white space, so a text's ids are those of
-    its words in order. Each distinct word goes through the library once per task. ASCII
-    words are first cut where letters meet other characters, as the vocabulary does too; the
-    exception is the apostrophe, which may join letters behind it.
+    its words in order. Each distinct word goes through the library once per task. Words of
+    ASCII and Latin-1 letters are first cut where letters meet other characters, as the
+    vocabulary does too; the exception is the apostrophe, which may join letters behind it.
     """
 
-    PARTS = re.compile(rb"[a-z]+|[^a-z]+")
+    PLAIN = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
+    PARTS = re.compile("[a-zÀ-ÖØ-öø-ÿ]+|[^a-zÀ-ÖØ-öø-ÿ]+")
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
@@ -51,7 +52,11 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        # The vocabulary writes each byte as one visible character; those without one of their own
+        # take the characters from 256 on.
+        hidden = iter(range(256, 512))
+        self.visible = {b: b if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else next(hidden) for b in range(256)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -60,22 +65,23 @@ class WordTokenizer:
             self.words.clear()
             self.parts.clear()
         new = {word for words in split for word in words} - self.words.keys()
-        cut = {word: self.PARTS.findall(word) if word.isascii() and b"'" not in word else [word] for word in new}
+        cut = {word: self.PARTS.findall(text) if self.PLAIN.fullmatch(text := word.decode()) else [text] for word in new}
         self._learn({part for parts in cut.values() for part in parts} - self.parts.keys())
         for word, parts in cut.items():
             self.words[word] = b"".join(map(self.parts.__getitem__, parts))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
-    def _learn(self, parts: set[bytes]) -> None:
+    def _learn(self, parts: set[str]) -> None:
         merge, others = self.tokenizer.model.tokenize, []
         for part in parts:
-            if part.isascii() and part.isalpha():  # nothing to normalise or split: straight to the merges
-                self.parts[part] = np.array([t.id for t in merge(part.decode())], dtype="<u4").tobytes()
+            if self.PLAIN.fullmatch(part) and part.isalpha():  # nothing to split: straight to the merges
+                letters = part if part.isascii() else part.lower().encode().decode("latin-1").translate(self.visible)
+                self.parts[part] = b"".join([t.id.to_bytes(4, "little") for t in merge(letters)])
             else:
                 others.append(part)
         for start in range(0, len(others), 10_000):
             some = others[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([part.decode() for part in some], add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.parts.update((part, np.array(e.ids, dtype="<u4").tobytes()) for part, e in zip(some, found, strict=True))
 
 

@@ -32,7 +32,8 @@ def test_files_return_the_librarys_ids(spark, documents):
     definition = tf.default_tokenizer()
     library = Tokenizer.from_str(definition)
     texts = ["", None, " \n", "Hello, WORLD! It's 1999.", "É́cole ΣΑΣ ẞ İ <|endoftext|>\x1fx y", "word " * 3000,
-             "a" * 3000, "漢字 😀 x", *[f"text number {i} " * (i % 60) for i in range(300)]]
+             "a" * 3000, "漢字 😀 x", "Ça déjà, ÀÉÎÕÜß! l'été naïve... ÿ×÷ µª½ ñandú#x1", "".join(map(chr, range(32, 700))),
+             " ".join(map(chr, range(32, 700))), *[f"text number {i} " * (i % 60) for i in range(300)]]
     rows = [(5000 - 7 * i, t) for i, t in enumerate(texts)] + [(5000, "again"), (None, "no id")]
     folder = tf.new_folder(spark)
     tf.write_token_files(documents(*rows), folder, definition, end_id=2)
