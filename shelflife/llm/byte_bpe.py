@@ -24,7 +24,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 NONE = np.int32(2**31 - 1)
 # Distinct pieces a task keeps, and the longest piece that is merged as a matrix row.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 1_000_000
 LONGEST_ROW = 256
 
 

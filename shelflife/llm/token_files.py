@@ -31,7 +31,7 @@ MAX_BITS = 18
 BLOCK = 512
 # Ids per row of the file; a single longer document is one row of its own.
 ROW_IDS = 1 << 18
-KEPT_WORDS = 800_000
+KEPT_WORDS = 1_200_000
 
 
 class WordTokenizer:
