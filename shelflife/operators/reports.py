@@ -130,21 +130,21 @@ def daily_revenue(t: Store, as_of: TimeLike, days: int) -> DataFrame:
                  F.sum("total_amount").cast("decimal(20,2)").alias("revenue")))
 
 
-def seller_reach_approx(t: Store, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct orders and customers per seller (HyperLogLog++).
+def seller_reach_approx(t: Store, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct orders and customers per seller (HyperLogLog sketches).
 
     Partial sketches merge across partitions, so a seller with a large share
-    of the lines costs no more shuffle than a small one. ``rsd`` 0.01 keeps
-    the estimate well inside 5% for large sellers, and the sketch's sparse
-    mode keeps small counts exact or nearly so.
+    of the lines costs no more shuffle than a small one. ``lg_k`` 14 keeps the
+    estimate well inside 5% for large sellers. Sketches of small sellers list
+    their values, so counts up to about a thousand are exact or nearly so.
     """
     products = t.products.select(F.col("id").alias("product_id"), "seller_id")
     orders = t.shop_orders.select(F.col("id").alias("order_id"), "customer_id")
     return (t.order_lines.select("order_id", "product_id").join(products, "product_id")
             .join(orders, "order_id")
             .groupBy("seller_id")
-            .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"),
-                 F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", F.lit(lg_k))).cast("double").alias("approx_orders"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(lg_k))).cast("double").alias("approx_customers")))
 
 
 def table_counts(t: Store, as_of: TimeLike) -> DataFrame:

@@ -1,8 +1,9 @@
 -- Allowed or denied, with the first failing reason, for requests that target a product or order.
 WITH r AS (
-  SELECT * EXCLUDE (kind), lower(trim(kind)) AS kind FROM shop_requests
-  WHERE lower(trim(kind)) IN ('product_deactivate', 'product_upsert', 'cancel', 'status_change')
-  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, actor_id NULLS FIRST, lower(trim(kind)) NULLS FIRST, ts, product_id NULLS FIRST, cart_id NULLS FIRST, order_id NULLS FIRST, alert_id NULLS FIRST, quantity NULLS FIRST, threshold NULLS FIRST, status NULLS FIRST, channel NULLS FIRST, note NULLS FIRST, target_user_id NULLS FIRST, delivery NULLS FIRST, listing NULLS FIRST, signup NULLS FIRST) = 1
+  SELECT * EXCLUDE (kind), lower(trim(kind)) AS kind FROM (
+    SELECT * FROM shop_requests
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, lower(trim(kind)) NULLS FIRST, actor_id NULLS FIRST, ts, product_id NULLS FIRST, cart_id NULLS FIRST, order_id NULLS FIRST, alert_id NULLS FIRST, quantity NULLS FIRST, threshold NULLS FIRST, status NULLS FIRST, channel NULLS FIRST, note NULLS FIRST, target_user_id NULLS FIRST, delivery NULLS FIRST, listing NULLS FIRST, signup NULLS FIRST) = 1
+  ) WHERE lower(trim(kind)) IN ('product_deactivate', 'product_upsert', 'cancel', 'status_change')
 ), t AS (
   SELECT request_id, kind, actor_id,
          CASE WHEN kind IN ('product_deactivate', 'product_upsert') THEN 'product' ELSE 'order' END AS entity,

@@ -1,7 +1,9 @@
 -- Alert removals by the requester's own snapshot alert id, or by product; the first removal of an alert wins.
 WITH r AS (
-  SELECT * FROM shop_requests WHERE lower(trim(kind)) = 'alert_remove'
-  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, actor_id NULLS FIRST, lower(trim(kind)) NULLS FIRST, ts, product_id NULLS FIRST, cart_id NULLS FIRST, order_id NULLS FIRST, alert_id NULLS FIRST, quantity NULLS FIRST, threshold NULLS FIRST, status NULLS FIRST, channel NULLS FIRST, note NULLS FIRST, target_user_id NULLS FIRST, delivery NULLS FIRST, listing NULLS FIRST, signup NULLS FIRST) = 1
+  SELECT * FROM (
+    SELECT * FROM shop_requests
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, lower(trim(kind)) NULLS FIRST, actor_id NULLS FIRST, ts, product_id NULLS FIRST, cart_id NULLS FIRST, order_id NULLS FIRST, alert_id NULLS FIRST, quantity NULLS FIRST, threshold NULLS FIRST, status NULLS FIRST, channel NULLS FIRST, note NULLS FIRST, target_user_id NULLS FIRST, delivery NULLS FIRST, listing NULLS FIRST, signup NULLS FIRST) = 1
+  ) WHERE lower(trim(kind)) = 'alert_remove'
 ), t AS (
   SELECT r.request_id, r.ts, CASE WHEN r.alert_id IS NOT NULL THEN a.id ELSE p.id END AS target
   FROM r

@@ -1,7 +1,9 @@
 -- Admin toggles: each accepted one flips the target, so the flag after a request is the parity of flips so far.
 WITH r AS (
-  SELECT * FROM shop_requests WHERE lower(trim(kind)) = 'toggle_user'
-  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, actor_id NULLS FIRST, lower(trim(kind)) NULLS FIRST, ts, product_id NULLS FIRST, cart_id NULLS FIRST, order_id NULLS FIRST, alert_id NULLS FIRST, quantity NULLS FIRST, threshold NULLS FIRST, status NULLS FIRST, channel NULLS FIRST, note NULLS FIRST, target_user_id NULLS FIRST, delivery NULLS FIRST, listing NULLS FIRST, signup NULLS FIRST) = 1
+  SELECT * FROM (
+    SELECT * FROM shop_requests
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, lower(trim(kind)) NULLS FIRST, actor_id NULLS FIRST, ts, product_id NULLS FIRST, cart_id NULLS FIRST, order_id NULLS FIRST, alert_id NULLS FIRST, quantity NULLS FIRST, threshold NULLS FIRST, status NULLS FIRST, channel NULLS FIRST, note NULLS FIRST, target_user_id NULLS FIRST, delivery NULLS FIRST, listing NULLS FIRST, signup NULLS FIRST) = 1
+  ) WHERE lower(trim(kind)) = 'toggle_user'
 ), j AS (
   SELECT r.request_id, r.target_user_id, r.ts, t.is_active AS was,
          coalesce(a.role = 'admin' AND t.id IS NOT NULL AND r.target_user_id <> r.actor_id, false) AS ok

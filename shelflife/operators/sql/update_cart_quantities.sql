@@ -1,7 +1,9 @@
 -- Quantity changes on owned lines with a live lock, within stock.
 WITH r AS (
-  SELECT * FROM shop_requests WHERE lower(trim(kind)) = 'set_quantity'
-  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, actor_id NULLS FIRST, lower(trim(kind)) NULLS FIRST, ts, product_id NULLS FIRST, cart_id NULLS FIRST, order_id NULLS FIRST, alert_id NULLS FIRST, quantity NULLS FIRST, threshold NULLS FIRST, status NULLS FIRST, channel NULLS FIRST, note NULLS FIRST, target_user_id NULLS FIRST, delivery NULLS FIRST, listing NULLS FIRST, signup NULLS FIRST) = 1
+  SELECT * FROM (
+    SELECT * FROM shop_requests
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, lower(trim(kind)) NULLS FIRST, actor_id NULLS FIRST, ts, product_id NULLS FIRST, cart_id NULLS FIRST, order_id NULLS FIRST, alert_id NULLS FIRST, quantity NULLS FIRST, threshold NULLS FIRST, status NULLS FIRST, channel NULLS FIRST, note NULLS FIRST, target_user_id NULLS FIRST, delivery NULLS FIRST, listing NULLS FIRST, signup NULLS FIRST) = 1
+  ) WHERE lower(trim(kind)) = 'set_quantity'
 )
 SELECT r.request_id, r.cart_id,
        CASE WHEN coalesce(a.role = 'customer' AND k.customer_id = r.actor_id AND k.lock_expires_at > r.ts

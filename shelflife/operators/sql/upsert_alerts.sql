@@ -1,7 +1,9 @@
 -- Alert sets: valid ones upsert on (customer, product); a pair's first valid set creates it unless the snapshot has it.
 WITH r AS (
-  SELECT * FROM shop_requests WHERE lower(trim(kind)) = 'alert_set'
-  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, actor_id NULLS FIRST, lower(trim(kind)) NULLS FIRST, ts, product_id NULLS FIRST, cart_id NULLS FIRST, order_id NULLS FIRST, alert_id NULLS FIRST, quantity NULLS FIRST, threshold NULLS FIRST, status NULLS FIRST, channel NULLS FIRST, note NULLS FIRST, target_user_id NULLS FIRST, delivery NULLS FIRST, listing NULLS FIRST, signup NULLS FIRST) = 1
+  SELECT * FROM (
+    SELECT * FROM shop_requests
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, lower(trim(kind)) NULLS FIRST, actor_id NULLS FIRST, ts, product_id NULLS FIRST, cart_id NULLS FIRST, order_id NULLS FIRST, alert_id NULLS FIRST, quantity NULLS FIRST, threshold NULLS FIRST, status NULLS FIRST, channel NULLS FIRST, note NULLS FIRST, target_user_id NULLS FIRST, delivery NULLS FIRST, listing NULLS FIRST, signup NULLS FIRST) = 1
+  ) WHERE lower(trim(kind)) = 'alert_set'
 ), j AS (
   SELECT r.request_id, r.ts, r.actor_id AS user_id, r.product_id, e.id AS existing_id,
          coalesce(a.role = 'customer' AND r.threshold BETWEEN 10 AND 90 AND p.id IS NOT NULL, false) AS ok

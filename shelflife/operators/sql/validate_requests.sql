@@ -1,7 +1,7 @@
 -- The request log deduplicated (earliest received copy) with each request's first problem.
 WITH c AS (
   SELECT *, lower(trim(kind)) AS k, count(*) OVER (PARTITION BY request_id) AS copies,
-         row_number() OVER (PARTITION BY request_id ORDER BY received_at, actor_id NULLS FIRST, lower(trim(kind)) NULLS FIRST, ts, product_id NULLS FIRST, cart_id NULLS FIRST, order_id NULLS FIRST, alert_id NULLS FIRST, quantity NULLS FIRST, threshold NULLS FIRST, status NULLS FIRST, channel NULLS FIRST, note NULLS FIRST, target_user_id NULLS FIRST, delivery NULLS FIRST, listing NULLS FIRST, signup NULLS FIRST) AS rn
+         row_number() OVER (PARTITION BY request_id ORDER BY received_at, lower(trim(kind)) NULLS FIRST, actor_id NULLS FIRST, ts, product_id NULLS FIRST, cart_id NULLS FIRST, order_id NULLS FIRST, alert_id NULLS FIRST, quantity NULLS FIRST, threshold NULLS FIRST, status NULLS FIRST, channel NULLS FIRST, note NULLS FIRST, target_user_id NULLS FIRST, delivery NULLS FIRST, listing NULLS FIRST, signup NULLS FIRST) AS rn
   FROM shop_requests
 )
 SELECT request_id, k AS kind, ts, received_at, CAST(copies AS INTEGER) AS copies,

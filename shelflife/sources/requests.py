@@ -43,21 +43,25 @@ def first_copies(requests: DataFrame, kinds: Iterable[str] | None = None,
                  with_copies: bool = False) -> DataFrame:
     """One row per ``request_id``: its earliest received copy, kind normalised.
 
-    An aggregate on ``request_id`` (map-side partial aggregation, no hot
-    keys) keeps the least ``(received_at, ...)`` struct: copies that arrived
-    at the same instant are ordered by their other columns in schema order,
-    NULLs first, so the choice is deterministic. Kinds are filtered before
-    the aggregate, so a job shuffles only the copies of its own kinds.
+    An aggregate on ``request_id`` (map-side partial aggregation, no hot keys)
+    keeps the least ``(received_at, kind, ...)`` struct: copies that arrived at
+    the same instant are ordered by kind and then by their other columns in
+    schema order, NULLs first, so the choice is deterministic. A request counts
+    as one of ``kinds`` only if its first copy is of such a kind. Copies of
+    other kinds still compete, but travel without their payload.
     """
     df = requests.withColumn("kind", normal_kind(F.col("kind")))
+    others = [c for c in df.columns if c not in ("request_id", "received_at", "kind")]
     if kinds is not None:
-        df = df.filter(F.col("kind").isin(list(kinds)))
-    others = [c for c in df.columns if c not in ("request_id", "received_at")]
-    aggs = [F.min(F.struct("received_at", *others)).alias("__first")]
+        wanted = F.col("kind").isin(list(kinds))
+        df = df.withColumns({c: F.when(wanted, F.col(c)) for c in others})
+    aggs = [F.min(F.struct("received_at", "kind", *others)).alias("__first")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).cast("int").alias("copies"))
     out = df.groupBy("request_id").agg(*aggs)
-    cols = ["request_id", "__first.received_at", *[f"__first.{c}" for c in others]]
+    if kinds is not None:
+        out = out.filter(F.col("__first.kind").isin(list(kinds)))
+    cols = ["request_id", "__first.received_at", *[f"__first.{c}" for c in df.columns if c not in ("request_id", "received_at")]]
     if with_copies:
         cols.append("copies")
     return out.select(*cols)
@@ -65,7 +69,7 @@ def first_copies(requests: DataFrame, kinds: Iterable[str] | None = None,
 
 def problem(kind: Column) -> Column:
     """The first well-formedness failure of a (normalised) request, else NULL."""
-    expr = F.when(~kind.isin(KINDS), F.lit("unknown_kind"))
+    expr = F.when(~F.coalesce(kind.isin(KINDS), F.lit(False)), F.lit("unknown_kind"))
     expr = expr.when(F.col("actor_id").isNull() & (kind != "register"), F.lit("missing_actor"))
     missing = F.lit(False)
     for k, fields in REQUIRED_FIELDS.items():

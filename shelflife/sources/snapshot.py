@@ -18,7 +18,9 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) if schema else df
     target = f"{path.rstrip('/')}/{name}"
     if name in MONTH_PARTITIONS:
+        # A month's rows meet in a few tasks first, so that not every task writes a file for every month.
         (out.withColumn(MONTH, F.date_format(F.col(MONTH_PARTITIONS[name]), "yyyy-MM"))
+         .hint("rebalance", F.col(MONTH))
          .write.mode("errorifexists").partitionBy(MONTH).parquet(target))
     else:
         out.write.mode("errorifexists").parquet(target)
@@ -28,9 +30,9 @@ def read_written(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a table written by :func:`write_table` with its declared schema."""
     target = f"{path.rstrip('/')}/{name}"
     schema = SCHEMAS.get(name)
-    df = spark.read.parquet(target)
     if schema is None:
-        return df
+        return spark.read.parquet(target)
+    df = spark.read.schema(schema).parquet(target)  # an empty partitioned table has no file to infer from
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 

@@ -28,12 +28,10 @@ def first_copies(requests, kinds):
     best = {}
     for r in requests:
         kind = (r["kind"] or "").strip(" ").lower()
-        if kind not in kinds:
-            continue
         key = r["request_id"]
-        if key not in best or r["received_at"] < best[key]["received_at"]:
+        if key not in best or (r["received_at"], kind) < (best[key]["received_at"], best[key]["kind"]):
             best[key] = dict(r, kind=kind)
-    return sorted(best.values(), key=lambda r: (r["ts"], r["request_id"]))
+    return sorted((r for r in best.values() if r["kind"] in kinds), key=lambda r: (r["ts"], r["request_id"]))
 
 
 def secs(a, b):
@@ -154,7 +152,8 @@ class Store:
         lines = self.live_lines(r["actor_id"], r["ts"])
         d = r["delivery"] or {}
         missing = [f for f in ["name", "phone", "address", "city"] if blank(d.get(f))]
-        total = sum((c["locked_price"] * c["quantity"] for c in lines), Decimal("0.00"))
+        total = sum((c["locked_price"] * c["quantity"] for c in self.cart.values()
+                     if c["customer_id"] == r["actor_id"] and c["lock_expires_at"] > r["ts"]), Decimal("0.00"))
         if not lines:
             return "empty_cart", missing, total
         if missing:
