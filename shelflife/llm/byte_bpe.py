@@ -89,7 +89,8 @@ class Encoder:
         self.split = regex.compile(PATTERN).findall
         self.pieces: dict[str, bytes] = {}
 
-    def _merge_rows(self, pieces: list[bytes], width: int) -> Iterator[tuple[int, np.ndarray]]:
+    def _merge_rows(self, pieces: list[bytes], width: int) -> Iterator[tuple[int, bytes]]:
+        """(number, ids) of each piece, in the order in which they are done."""
         rows = np.full((len(pieces), width), -1, dtype=np.int32)
         lengths = np.array([len(p) for p in pieces])
         rows[np.arange(width) < lengths[:, None]] = self.bytes_[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
@@ -99,8 +100,11 @@ class Encoder:
             best = ranks[np.arange(len(rows)), at]
             done = best == NONE
             if done.any():
-                for number, row in zip(numbers[done].tolist(), rows[done], strict=True):
-                    yield number, row[row >= 0]
+                whole = rows[done]
+                used = whole >= 0
+                data, ends = whole[used].astype("<u4").tobytes(), np.cumsum(used.sum(axis=1)) * 4
+                starts = [0, *ends.tolist()]
+                yield from zip(numbers[done].tolist(), map(data.__getitem__, map(slice, starts, starts[1:])), strict=True)
                 rows, ranks, numbers, at, best = (x[~done] for x in (rows, ranks, numbers, at, best))
                 if not len(rows):
                     return
@@ -153,7 +157,7 @@ class Encoder:
             for start in range(0, len(bucket), 20_000):
                 part = bucket[start:start + 20_000]
                 for number, ids in self._merge_rows([data for _, data in part], width):
-                    self.pieces[part[number][0]] = ids.astype("<u4").tobytes()
+                    self.pieces[part[number][0]] = ids
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers, a few texts' pieces at a time."""

@@ -14,7 +14,7 @@ another one, and only for places in the other half.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.llm.text import single_spaced
@@ -24,34 +24,54 @@ MIN_WORDS = 10
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (its number), words (single-spaced) and a hash of them, for each line with a word."""
-    flat = single_spaced(F.col("text"), "\t\x0b\x0c\r")  # whole texts first, which saves work per line
+    """doc_id, line (its number), place, words (single-spaced) and a hash of them, for each line with a word.
+
+    ``place`` orders lines by doc_id, then number. It is one decimal, as Spark aggregates those by hash
+    and structs by sorting.
+    """
+    flat = single_spaced(F.col("text"), "\t\x0b\x0c\r")
     lines = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
         "doc_id", F.posexplode(F.split(flat, "\n")).alias("line", "words"))
+    place = F.col("doc_id").cast("decimal(20,0)") * F.lit(2**31).cast("decimal(10,0)") + F.col("line")
     return (lines.withColumn("words", F.trim("words")).filter("words <> ''")
-            .withColumn("key", F.xxhash64("words")))
+            .withColumns({"key": F.xxhash64("words"), "place": place}))
+
+
+def _n_words(words: Column) -> Column:
+    return F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "), F.lit(""))) + 1
+
+
+def _cuts() -> list[tuple[Column, Column]]:
+    """Length and first half of a line of ``n`` words, for itself and for a line of one word less."""
+    return [(F.col("n") - less, F.floor((F.col("n") - less) / 2).cast("int")) for less in (0, 1)]
 
 
 def _halves(lines: DataFrame) -> DataFrame:
-    """Add ``halves``: hashes of both halves of each line, with the places left to edit.
+    """Add ``n`` (words) and ``half0`` to ``half3``: hashes of both halves for each of the cuts.
 
-    A line is cut for its own length and for one word less, as a shorter line would be. Lines
-    under ``MIN_WORDS`` words have none.
+    Lines under ``MIN_WORDS`` words have no halves.
     """
-    keys, n = [], F.size("__w")
-    for less in (0, 1):
-        length = n - less
-        half = F.floor(length / 2).cast("int")
-        keys.append(F.struct(F.xxhash64(length, F.lit("start"), F.slice("__w", F.lit(1), half)).alias("half"),
-                             half.alias("low"), n.alias("high")))
-        keys.append(F.struct(F.xxhash64(length, F.lit("end"), F.slice("__w", half - length, length - half)).alias("half"),
-                             F.lit(0).alias("low"), (half + 1).alias("high")))
-    return (lines.withColumn("__w", F.split("words", " "))
-            .withColumn("halves", F.when(n >= MIN_WORDS, F.array(*keys))).drop("__w"))
+    def some(side: str, length: Column, count: Column) -> Column:
+        part = F.call_function("substring_index", F.col("words"), F.lit(" "), count)
+        return F.when(F.col("n") >= MIN_WORDS, F.xxhash64(length, F.lit(side), part))
+
+    halves = [h for length, half in _cuts() for h in (some("start", length, half), some("end", length, half - length))]
+    return lines.withColumn("n", _n_words(F.col("words"))).withColumns({f"half{i}": h for i, h in enumerate(halves)})
+
+
+def _open_places(firsts: DataFrame) -> DataFrame:
+    """(key, low, high): the places left to edit in lines that share a half with another line."""
+    parts = []
+    for i, (_, half) in enumerate(_cuts()):
+        parts.append(F.struct(F.col(f"half{2 * i}").alias("half"), half.alias("low"), F.col("n").alias("high")))
+        parts.append(F.struct(F.col(f"half{2 * i + 1}").alias("half"), F.lit(0).alias("low"), (half + 1).alias("high")))
+    parts = firsts.filter(F.col("n") >= MIN_WORDS).select("key", F.explode(F.array(*parts)).alias("h")).select("key", "h.*")
+    shared = parts.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
+    return parts.join(shared, "half").groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """(variant, key, first) for every word deleted and every gap at places ``low`` to ``high`` of each line."""
+    """(variant, first) for every word deleted and every gap at places ``low`` to ``high`` of each line."""
     line = Window.partitionBy("key").orderBy("place")
     so_far = line.rowsBetween(Window.unboundedPreceding, 0)
     n = F.size(F.split("words", " "))
@@ -67,34 +87,30 @@ def _variants(lines: DataFrame) -> DataFrame:
     gap = F.xxhash64("head", F.col("tail") + F.col("right"), "n")
     last_gap = F.when(F.col("place") == F.col("n") - 1, F.xxhash64(F.col("head") + F.col("left"), none, "n"))
     return (words.filter("place BETWEEN low - 1 AND high")
-            .select("key", "first", F.explode(F.array_compact(F.array(deleted, gap, last_gap))).alias("variant")))
+            .select("first", F.explode(F.array_compact(F.array(deleted, gap, last_gap))).alias("variant")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line) of every line that repeats an earlier one; earlier means a smaller (doc_id, line)."""
-    checkpoint_dir(docs.sparkSession)
     spark = docs.sparkSession
+    checkpoint_dir(spark)
     lines = _lines(docs)
-    place = F.struct("doc_id", "line")
-    firsts = (_halves(lines).select("key", place.alias("place"), "halves")
-              .groupBy("key").agg(F.min("place").alias("first"), F.first("halves").alias("halves")).checkpoint())
+    halves = [f"half{i}" for i in range(4)]
+    firsts = (_halves(lines).groupBy("key")
+              .agg(F.min("place").alias("first"), *[F.min(c).alias(c) for c in ("n", *halves)]).checkpoint())
 
-    parts = firsts.select("key", F.explode("halves").alias("h")).select("key", "h.*")
-    shared = parts.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
-    open_ = parts.join(shared, "half").groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    open_ = open_.join(firsts.select("key", "first"), "key")
-    texts = lines.join(open_.withColumns({"doc_id": F.col("first.doc_id"), "line": F.col("first.line")}),
-                       ["key", "doc_id", "line"])
+    open_ = _open_places(firsts).join(firsts.select("key", F.col("first").alias("place")), "key")
+    long_ = lines.filter(_n_words(F.col("words")) >= MIN_WORDS).select("key", "place", "words")
     # Rows that repeat a doc_id and its text would otherwise add up in one line.
-    texts = texts.dropDuplicates(["key"])
+    texts = long_.join(open_, ["key", "place"]).withColumnRenamed("place", "first").dropDuplicates(["key"])
     variants = _variants(texts).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "variant")
     earliest = (variants.groupBy("variant").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
                 .filter("earliest < latest"))
-    near = variants.join(earliest, "variant").filter("earliest < first").select("key").distinct()
+    near = variants.join(earliest, "variant").filter("earliest < first").select("first").distinct()
 
-    known = firsts.select("key", "first").join(near.withColumn("near", F.lit(True)), "key", "left")
-    return (lines.select("doc_id", "line", "key").join(known, "key")
-            .filter(F.col("near").isNotNull() | (place != F.col("first"))).select("doc_id", "line"))
+    known = firsts.select("key", "first").join(near.withColumn("near", F.lit(True)), "first", "left")
+    return (lines.select("doc_id", "line", "place", "key").join(known, "key")
+            .filter("near OR place <> first").select("doc_id", "line"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -105,6 +121,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     doc_id count as one document, so a repeated row keeps the same lines as the first.
     """
     gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("__gone"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__gone", i)), "\n")
-    text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(kept)
+
+    def kept(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__gone"))
+        return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
+
+    # The outer transform splits a text once, not once per line.
+    rest = F.transform(F.array(F.split("text", "\n")), kept)[0]
+    text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(rest)
     return docs.join(gone, "doc_id", "left").withColumn("text", text).select(*docs.columns)

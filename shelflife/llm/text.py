@@ -12,16 +12,11 @@ from pyspark.sql import functions as F
 def single_spaced(text: Column, spaces: str = "\t\n\x0b\x0c\r") -> Column:
     """``text`` with one space between words and none at either end; '' for NULL.
 
-    ``spaces`` are the characters that count as spaces, beside the space itself. Plain byte replacements do this several times faster than a regular expression.
-    Each pass halves runs of spaces; the expression settles what is left of runs over 64.
+    ``spaces`` are the characters that count as spaces, beside the space itself. The pattern passes
+    over single spaces, which are most of them and stay as they are.
     """
-    flat = F.coalesce(text, F.lit(""))
-    for space in spaces:
-        flat = F.replace(flat, F.lit(space), F.lit(" "))
-    for _ in range(6):
-        flat = F.replace(flat, F.lit("  "), F.lit(" "))
-    flat = F.when(F.contains(flat, F.lit("  ")), F.regexp_replace(flat, "  +", " ")).otherwise(flat)
-    return F.trim(flat)
+    runs = f"[ {spaces}]{{2,}}|[{spaces}]"
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), runs, " "))
 
 
 def n_words(text: Column) -> Column:
