@@ -21,6 +21,8 @@ from shelflife.llm.text import single_spaced
 from shelflife.session import checkpoint_dir
 
 MIN_WORDS = 10
+# More lines than a text can hold.
+LINES = 2**31
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     flat = single_spaced(F.col("text"), "\t\x0b\x0c\r")
     lines = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
         "doc_id", F.posexplode(F.split(flat, "\n")).alias("line", "words"))
-    place = F.col("doc_id").cast("decimal(20,0)") * F.lit(2**31).cast("decimal(10,0)") + F.col("line")
+    place = F.col("doc_id").cast("decimal(20,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col("line")
     return (lines.withColumn("words", F.trim("words")).filter("words <> ''")
             .withColumns({"key": F.xxhash64("words"), "place": place}))
 
@@ -87,23 +89,47 @@ def _variants(lines: DataFrame) -> DataFrame:
     gap = F.xxhash64("head", F.col("tail") + F.col("right"), "n")
     last_gap = F.when(F.col("place") == F.col("n") - 1, F.xxhash64(F.col("head") + F.col("left"), none, "n"))
     return (words.filter("place BETWEEN low - 1 AND high")
-            .select("first", F.explode(F.array_compact(F.array(deleted, gap, last_gap))).alias("variant")))
+            .select("first", F.explode(F.array(deleted, gap, last_gap)).alias("variant"))
+            .filter("variant IS NOT NULL AND first IS NOT NULL"))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def _by_document(docs: DataFrame) -> DataFrame:
+    """(doc_id, row) with whole rows of ``docs``, dealt by doc_id.
+
+    Both the search for near copies and the result read this one exchange of the texts. For that,
+    both must ask for the same columns, so they take ``row`` as a whole.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (docs.filter("doc_id IS NOT NULL").select("doc_id", F.struct(*docs.columns).alias("row"))
+            .repartition(parts, "doc_id"))
+
+
+def _open_lines(dealt: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(key, first, words, low, high) of each line that shares a half with another one."""
+    number = F.pmod("first", F.lit(LINES))
+    wanted = (_open_places(firsts).join(firsts.select("key", "first"), "key").select(
+        ((F.col("first") - number) / F.lit(LINES)).cast("long").alias("doc_id"),
+        F.struct(number.cast("int").alias("line"), "key", "first", "low", "high").alias("at"))
+        .groupBy("doc_id").agg(F.collect_list("at").alias("wanted")))
+
+    def pick(row: Column) -> Column:
+        return F.transform(F.array(F.split(row["text"], "\n")), lambda lines: F.transform(
+            F.col("wanted"), lambda at: F.struct(F.get(lines, at["line"]).alias("words"), at.alias("at"))))[0]
+
+    found = dealt.join(wanted, "doc_id").select(F.explode(F.transform(F.array("row"), pick)[0]).alias("f"))
+    found = found.select(single_spaced(F.col("f.words")).alias("words"), "f.at.*")
+    # Rows that repeat a doc_id may hold other texts, or the same line again.
+    return found.filter(F.xxhash64("words") == F.col("key")).dropDuplicates(["key"])
+
+
+def _repeated_lines(docs: DataFrame, dealt: DataFrame) -> DataFrame:
     """(doc_id, line) of every line that repeats an earlier one; earlier means a smaller (doc_id, line)."""
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
     lines = _lines(docs)
     halves = [f"half{i}" for i in range(4)]
     firsts = (_halves(lines).groupBy("key")
               .agg(F.min("place").alias("first"), *[F.min(c).alias(c) for c in ("n", *halves)]).checkpoint())
-
-    open_ = _open_places(firsts).join(firsts.select("key", F.col("first").alias("place")), "key")
-    long_ = lines.filter(_n_words(F.col("words")) >= MIN_WORDS).select("key", "place", "words")
-    # Rows that repeat a doc_id and its text would otherwise add up in one line.
-    texts = long_.join(open_, ["key", "place"]).withColumnRenamed("place", "first").dropDuplicates(["key"])
-    variants = _variants(texts).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "variant")
+    variants = (_variants(_open_lines(dealt, firsts))
+                .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "variant"))
     earliest = (variants.groupBy("variant").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
                 .filter("earliest < latest"))
     near = variants.join(earliest, "variant").filter("earliest < first").select("first").distinct()
@@ -120,13 +146,16 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     left, maybe ''. NULL texts and rows without doc_id are returned as they are. Rows with the same
     doc_id count as one document, so a repeated row keeps the same lines as the first.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("__gone"))
+    checkpoint_dir(docs.sparkSession)
+    dealt = _by_document(docs)
+    gone = _repeated_lines(docs, dealt).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
 
     def kept(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__gone"))
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
         return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
 
     # The outer transform splits a text once, not once per line.
-    rest = F.transform(F.array(F.split("text", "\n")), kept)[0]
-    text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(rest)
-    return docs.join(gone, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    old = F.col("row")["text"]
+    text = F.when(F.col("gone").isNull(), old).otherwise(F.transform(F.array(F.split(old, "\n")), kept)[0])
+    columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    return dealt.join(gone, "doc_id", "left").select(*columns).union(docs.filter("doc_id IS NULL"))
