@@ -216,11 +216,12 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
     Every whole text is encoded with the ``tokenizers`` definition and closed by
     ``end_id``; NULL counts as ''. Documents lie in ascending doc_id order, NULL first;
-    those of one doc_id are ordered by size and contents. The plain ids lie in a folder beside
-    the files until those are complete. Only the vocabulary's counts and the range bounds
+    those of one doc_id are ordered by size and contents. The plain ids lie in a fresh folder under
+    ``spark.checkpoint.dir`` until the files are complete. Only the vocabulary's counts and the range bounds
     visit the driver.
     """
-    spark, plain = docs.sparkSession, f"{folder}-plain"
+    spark = docs.sparkSession
+    plain = new_folder(spark)
     encode_documents(docs, definition, end_id).write.option("compression", "zstd").parquet(plain)
     encoded = spark.read.parquet(plain)
     lengths = code_lengths({r["token"]: r["n"] for r in count_ids(encoded).collect()})
