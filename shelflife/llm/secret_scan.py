@@ -2,9 +2,11 @@ r"""Secret scan: patterns find candidates, and who holds them tells secrets from
 
 Three basic patterns are always reported: assigned passwords and tokens, access keys,
 and long hexadecimal strings. Wider patterns find more, but also match placeholders and
-documentation samples. Those get copied between owners, while a live credential stays
-with its owner. So each candidate's value is hashed and counted over the whole corpus by
-distinct repositories and owners, and a wider match is reported only if few owners hold it.
+documentation samples. Those get copied all over, while a live credential stays with its
+owner or in the few copies of the document that leaked it. So each candidate's value is
+hashed and counted over the whole corpus by distinct repositories and owners. A wider match
+is left out only if many owners and many repositories hold it; copies under one repository's
+name, as forks have, are one leak.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from shelflife.session import checkpoint_dir
 # Basic kinds in the order in which spans of one start are listed, then the wider ones.
 BASIC = ("assign", "access", "hex")
 KINDS = (*BASIC, "weak_assign", "private_key", "bearer", "url_login", "vendor_token")
-MAX_OWNERS = 1
+# Up to so many holders of either sort, a value may still be one leak that got copied.
+MAX_OWNERS = MAX_REPOSITORIES = 4
 
 _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -30,7 +33,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _WIDER = re.compile(
     r"-----BEGIN (?:[A-Z]+ )?(?P<private_key>PRIVATE KEY-----[^-]{40,})"
     r"|\bBearer (?P<bearer>[A-Za-z0-9._~+/=-]{20,})"
-    r"|://[^/\s:@]{1,64}:(?P<url_login>[^/\s:@]{6,64})@"
+    r"|://[^/\s:@]++:(?P<url_login>[^/\s:@]{6,}+)@"
     r"|\b(?P<vendor_token>(?:gh[opsu]_|glpat-|xox[abprs]-|sk_live_|eyJ)[A-Za-z0-9_.-]{16,})", re.A)
 _MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])", re.A)
 SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
@@ -71,13 +74,14 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["end"])), ",")
 
 
-def scan_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners: int = MAX_OWNERS) -> DataFrame:
+def scan_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners: int = MAX_OWNERS,
+                 max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """Secrets in every row of ``docs`` (doc_id, text).
 
     Returns doc_id, counts of the basic kinds, ``base_spans`` and ``spans`` (basic ones
     and the wider ones that look live) as ``kind:start:end`` joined by commas, and
-    ``n_examples``, the spans whose value more than ``max_owners`` owners hold. NULL
-    texts have no spans; a NULL repository or owner counts as one of its own. Repeated
+    ``n_examples``, the spans whose value more than ``max_owners`` owners and more than
+    ``max_repositories`` repositories hold. NULL texts have no spans; a NULL repository or owner counts as one of its own. Repeated
     rows are reported each. Only hashes of values leave the scan.
     """
     checkpoint_dir(docs.sparkSession)
@@ -87,9 +91,10 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners:
     single = found.select("row_id", "repository", "owner", F.explode("all").alias("span"))
     # Distinct holders first, so a value copied everywhere shrinks to its owners before it is counted.
     held = single.select(F.col("span.value").alias("value"), "repository", "owner").distinct()
-    held = held.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-    held = held.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
-    copied = held.filter(F.col("owners") > max_owners).select("value", F.lit(True).alias("copied"))
+    held = held.groupBy("value").agg(F.count_distinct("owner").alias("owners"),
+                                     F.count_distinct("repository").alias("repositories"))
+    copied = (held.filter((F.col("owners") > max_owners) & (F.col("repositories") > max_repositories))
+              .select("value", F.lit(True).alias("copied")))
     verdicts = (single.join(copied, single["span.value"] == copied["value"], "left")
                 .groupBy("row_id").agg(
                     F.collect_list(F.when(F.col("copied").isNull() & (F.col("span.rank") >= len(BASIC)), F.col("span")))
