@@ -1,10 +1,11 @@
 """Mix the sources of a corpus to target weights, deterministically.
 
-The mix is a schedule of equal-sized slots. Slot t takes the t-th van der Corput
-point, and the point falls into one source's stretch of the cumulative targets,
-so every stretch of the schedule holds the sources in nearly the wanted shares.
-The k-th slot of a source takes the k-th block of words of that source's shuffled
-documents, starting over when the source is used up.
+The mix is a schedule of slots. Every source has as many as its target fills, the last
+one maybe in part, so the words taken are the target however small the source is. The
+slots of all sources lie side by side, and the schedule visits them in van der Corput
+order, so every stretch of it holds the sources in nearly the wanted shares. The k-th slot
+of a source takes the k-th block of words of that source's shuffled documents, starting
+over when the source is used up.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.functions.sequence import running_sum
+from shelflife.functions.sequence import number_rows, running_sum
 from shelflife.llm.text import n_words, order_bucket
 from shelflife.session import checkpoint_dir
 
@@ -52,32 +53,30 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, repeats
     return s.select("source", "src", "source_size", "target", before.alias("before"))
 
 
-def van_der_corput(t: Column, bits: int = 40) -> Column:
-    """The t-th point of the base-2 van der Corput sequence: t's binary digits mirrored at the point."""
-    return F.conv(F.reverse(F.lpad(F.bin(t), bits, "0")), 2, 10).cast("double") / float(2 ** bits)
+def van_der_corput(i: Column, bits: Column) -> Column:
+    """When the base-2 van der Corput sequence of ``2 ** bits`` points visits the i-th place: i's binary digits mirrored."""
+    return F.conv(F.reverse(F.lpad(F.bin(i), bits, F.lit("0"))), 2, 10).cast("long")
 
 
-def schedule(targets: DataFrame, slot_words: Column, n_slots: Column) -> DataFrame:
+def schedule(targets: DataFrame, slot_words: Column) -> DataFrame:
     """The mix as slots: (slot, src, turn), ``turn`` counting a source's slots from 0.
 
-    Slots are ranked per source in stretches of the schedule, so a source with a
-    large share is not ranked in one task.
+    ``targets`` has src and goal, the whole words to take. Slots are ranked per source in
+    stretches of the schedule, so a source with a large share is not ranked in one task.
     """
     spark = targets.sparkSession
-    rows = targets.select(n_slots.alias("n")).limit(1)
     stretch = 1 << 16
-    slots = (rows.select(F.explode(F.sequence(F.lit(0), F.floor(F.col("n") / stretch).cast("long"))).alias("part"), "n")
-             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "part")
-             .select("part", "n", F.explode(F.sequence(F.lit(0), F.lit(stretch - 1))).alias("i"))
-             .select((F.col("part") * stretch + F.col("i")).alias("slot"), "n").filter("slot < n"))
-    total = targets.agg(F.sum("target").alias("total")).scalar()
-    ends = targets.agg(F.array_sort(F.collect_list(F.struct((F.col("before") + F.col("target")).alias("end"), "src")))
-                       .alias("ends")).scalar()
-    point = van_der_corput(F.col("slot")) * total
-    placed = slots.withColumn("point", point).withColumn("ends", ends)
-    placed = placed.select("slot", F.get(F.filter("ends", lambda e: e["end"] > F.col("point")), F.lit(0))["src"].alias("src"))
-    placed = placed.filter("src IS NOT NULL").withColumn("one", F.lit(1))
-    return running_sum(placed, ["src"], ["slot"], "one", "turn", F.floor(F.col("slot") / stretch),
+    counted = targets.select("src", F.ceil(F.col("goal") / slot_words).cast("long").alias("n")).filter("n > 0")
+    earlier = F.sum("n").over(Window.orderBy("src").rowsBetween(Window.unboundedPreceding, -1))
+    bits = F.length(F.bin(counted.agg(F.sum("n")).scalar()))
+    slots = (counted.withColumn("first", F.coalesce(earlier, F.lit(0)))
+             .select("src", "n", "first", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / stretch))).alias("part"))
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src", "part")
+             .select("src", "first", F.explode(F.sequence(
+                 F.col("part") * stretch, F.least(F.col("n"), (F.col("part") + 1) * stretch) - 1)).alias("i"))
+             .select("src", van_der_corput(F.col("first") + F.col("i"), bits).alias("visit"), F.lit(1).alias("one")))
+    numbered = number_rows(slots, ["visit"], "slot", start=-1)
+    return running_sum(numbered, ["src"], ["slot"], "one", "turn", F.floor(F.col("slot") / stretch),
                        inclusive=False).select("slot", "src", "turn")
 
 
@@ -91,38 +90,35 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: in
     use), first_word and words, i.e. which words of which document fill each slot.
 
     Documents are shuffled by a hash of their id, so reruns agree. Documents
-    without words are never taken. A corpus under ``65536 * slot_words`` words uses
-    smaller slots, so small sources are mixed as finely as large ones. Repeated ids
+    without words are never taken. The words taken from a source are its target, rounded
+    up to a whole word. A corpus under ``65536 * slot_words`` words uses smaller slots. Repeated ids
     count as separate documents. Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
     sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"),
                         F.xxhash64(F.lit(seed), "doc_id").alias("key")).checkpoint()
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats)
-    sources = sources.checkpoint()
+    sources = sources.withColumn("goal", F.ceil("target").cast("long")).checkpoint()
     total = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("total")).scalar()
     slot_size = F.greatest(F.lit(1), F.least(F.lit(slot_words), F.floor(total / 65536))).cast("long")
-    slots = schedule(sources, slot_size, F.floor(total / slot_size).cast("long"))
+    slots = schedule(sources, slot_size)
 
     known = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
     lined = running_sum(known, ["src"], ["key", "doc_id", "size"], "size", "start", order_bucket(F.col("key")),
                         inclusive=False).checkpoint()
-    # Where each use of a document lies on its source's line of words, cut at the slots' ends.
+    # Where each use of a document lies on its source's line of words, cut at the slots' ends and at the goal.
     uses = (lined.filter("size > 0")
-            .select("src", "doc_id", "size", "start", slot_size.alias("slot_size"), "source_size", "target",
+            .select("src", "doc_id", "size", "start", slot_size.alias("slot_size"), "source_size", "goal",
                     F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat"))
             .withColumn("from", F.col("start") + F.col("repeat") * F.col("source_size"))
+            .withColumn("to", F.least(F.col("from") + F.col("size"), "goal")).filter(F.col("from") < F.col("to"))
             .withColumn("turn", F.explode(F.sequence(F.floor(F.col("from") / F.col("slot_size")),
-                                                     F.floor((F.col("from") + F.col("size") - 1) / F.col("slot_size")))))
+                                                     F.floor((F.col("to") - 1) / F.col("slot_size")))))
             .withColumn("cut", F.greatest(F.col("from"), F.col("turn") * F.col("slot_size")))
-            .withColumn("words", F.least(F.col("from") + F.col("size"), (F.col("turn") + 1) * F.col("slot_size"))
-                        - F.col("cut")))
+            .withColumn("words", F.least("to", (F.col("turn") + 1) * F.col("slot_size")) - F.col("cut")))
     mix = uses.join(slots, ["src", "turn"]).select(
-        "slot", "src", "start", "doc_id", "repeat", (F.col("cut") - F.col("from")).alias("first_word"), "words")
-    # A document with words is the only one of its source at its start.
-    taken = mix.groupBy("src", "start").agg(F.sum("words").alias("taken")).withColumn("has_words", F.lit(True))
-    per_doc = (lined.withColumn("has_words", F.col("size") > 0)
-               .join(taken, ["src", "start", "has_words"], "left")
-               .select("doc_id", "source", "size", "source_size", "target",
-                       F.coalesce(F.col("taken"), F.lit(0)).cast("long").alias("taken")))
-    return per_doc, mix.drop("src", "start")
+        "slot", "doc_id", "repeat", (F.col("cut") - F.col("from")).alias("first_word"), "words")
+    # What lies before the goal, summed over all uses.
+    taken = sum((F.greatest(F.lit(0), F.least("size", F.col("goal") - F.col("start") - F.col("source_size") * use))
+                 for use in range(repeats)), F.lit(0))
+    return lined.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken")), mix

@@ -44,6 +44,17 @@ def test_targets_and_taken_words(documents):
     assert mix.agg(F.sum("words")).first()[0] == sum(taken.values())
 
 
+def test_small_sources_meet_their_targets(documents):
+    # The large source makes slots of many words; each small one has fewer than a slot holds.
+    rows = [(i, "word " * 40_000, "large") for i in range(60)] + [(100 + i, "word " * (1 + i % 7), f"small{i}") for i in range(60)]
+    per_doc, mix = mix_sources(documents(*rows))
+    taken = {r.source: r.taken for r in per_doc.groupBy("source").agg(F.sum("taken").alias("taken")).collect()}
+    assert all(taken[f"small{i}"] == 3 * (1 + i % 7) for i in range(60))
+    got = mix.groupBy("slot").agg(F.sum("words").alias("words")).collect()
+    assert sorted(r.slot for r in got) == list(range(len(got))) and max(r.words for r in got) == 36
+    assert sum(r.words for r in got) == sum(taken.values())
+
+
 def test_empty_and_wordless_tables(documents):
     assert mix_sources(documents())[0].count() == 0
     assert [r.taken for r in mix_sources(documents("", None, " "))[0].collect()] == [0, 0, 0]
