@@ -81,7 +81,7 @@ def schedule(targets: DataFrame, slot_words: Column) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: int = MAX_REPEATS,
-                slot_words: int = 1024, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+                slot_words: int = 1024, seed: int = 7, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of ``docs`` (doc_id, text, source) to the target weights.
 
     Returns two tables. The first has one row per document row: doc_id, source,
@@ -92,10 +92,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: in
     Documents are shuffled by a hash of their id, so reruns agree. Documents
     without words are never taken. The words taken from a source are its target, rounded
     up to a whole word. A corpus under ``65536 * slot_words`` words uses smaller slots. Repeated ids
-    count as separate documents. Other columns are ignored.
+    count as separate documents. The first table also has the columns named in ``carry``;
+    others are ignored.
     """
     checkpoint_dir(docs.sparkSession)
-    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"),
+    sized = docs.select(*carry, "doc_id", "source", n_words(F.col("text")).alias("size"),
                         F.xxhash64(F.lit(seed), "doc_id").alias("key")).checkpoint()
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats)
     sources = sources.withColumn("goal", F.ceil("target").cast("long")).checkpoint()
@@ -121,4 +122,5 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: in
     # What lies before the goal, summed over all uses.
     taken = sum((F.greatest(F.lit(0), F.least("size", F.col("goal") - F.col("start") - F.col("source_size") * use))
                  for use in range(repeats)), F.lit(0))
-    return lined.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken")), mix
+    return lined.select(*carry, "doc_id", "source", "size", "source_size", "target",
+                        taken.cast("long").alias("taken")), mix
