@@ -1,8 +1,9 @@
-"""Drop lines that an earlier line repeats, exactly or but for one word.
+"""Drop lines that an earlier line repeats, exactly or but for a few words.
 
-Lines are equal if their words are. From ``MIN_WORDS`` words on, a line also repeats one
-that differs by one word: replaced, added or left out. Such lines share a variant with a
-word deleted (or with a gap, for the shorter of two). Variants are hashed from the words
+Lines are equal if their words are. A line also repeats one that differs by some words,
+replaced, added or left out: one for every ``WORDS_PER_EDIT`` words of the shorter line.
+
+Lines that differ by one word share a variant with a word deleted (or with a gap, for the shorter of two). Variants are hashed from the words
 before and after the place, each counted from its own end of the line, so equal variants
 mean a true edit distance of one word, and the earliest line of each variant is found by a
 plain minimum, however many lines share it.
@@ -10,6 +11,14 @@ plain minimum, however many lines share it.
 Emitting every variant of every line would multiply the corpus. An edit leaves the first or
 the second half of a line intact, so variants are only made of lines that share a half with
 another one, and only for places in the other half.
+
+Several edits leave a run of words intact that is nearly as long as ``WORDS_PER_EDIT``. Of
+every few neighbouring passages in a line, the one with the least hash is posted, so an
+intact run posts the same passage from both lines. Lines that post a common passage are
+compared by their lengths and by a bitmap of their words, and the true edit distance of
+those left decides. Each line is first compared with the earliest one of each passage, which
+settles most members of a large group of near copies. Only the others are compared with all
+earlier lines, so time grows with their number times that of the lines that post the passage.
 """
 
 from __future__ import annotations
@@ -20,7 +29,9 @@ from pyspark.sql import functions as F
 from shelflife.llm.text import single_spaced
 from shelflife.session import checkpoint_dir
 
-MIN_WORDS = 10
+WORDS_PER_EDIT = 10
+# Neighbouring passages of which one is posted.
+WINDOW = 3
 # More lines than a text can hold.
 LINES = 2**31
 
@@ -48,26 +59,26 @@ def _cuts() -> list[tuple[Column, Column]]:
     return [(F.col("n") - less, F.floor((F.col("n") - less) / 2).cast("int")) for less in (0, 1)]
 
 
-def _halves(lines: DataFrame) -> DataFrame:
+def _halves(lines: DataFrame, words_per_edit: int) -> DataFrame:
     """Add ``n`` (words) and ``half0`` to ``half3``: hashes of both halves for each of the cuts.
 
-    Lines under ``MIN_WORDS`` words have no halves.
+    Lines under ``words_per_edit`` words have no halves.
     """
     def some(side: str, length: Column, count: Column) -> Column:
         part = F.call_function("substring_index", F.col("words"), F.lit(" "), count)
-        return F.when(F.col("n") >= MIN_WORDS, F.xxhash64(length, F.lit(side), part))
+        return F.when(F.col("n") >= words_per_edit, F.xxhash64(length, F.lit(side), part))
 
     halves = [h for length, half in _cuts() for h in (some("start", length, half), some("end", length, half - length))]
     return lines.withColumn("n", _n_words(F.col("words"))).withColumns({f"half{i}": h for i, h in enumerate(halves)})
 
 
-def _open_places(firsts: DataFrame) -> DataFrame:
+def _open_places(firsts: DataFrame, words_per_edit: int) -> DataFrame:
     """(key, low, high): the places left to edit in lines that share a half with another line."""
     parts = []
     for i, (_, half) in enumerate(_cuts()):
         parts.append(F.struct(F.col(f"half{2 * i}").alias("half"), half.alias("low"), F.col("n").alias("high")))
         parts.append(F.struct(F.col(f"half{2 * i + 1}").alias("half"), F.lit(0).alias("low"), (half + 1).alias("high")))
-    parts = firsts.filter(F.col("n") >= MIN_WORDS).select("key", F.explode(F.array(*parts)).alias("h")).select("key", "h.*")
+    parts = firsts.filter(F.col("n") >= words_per_edit).select("key", F.explode(F.array(*parts)).alias("h")).select("key", "h.*")
     shared = parts.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
     return parts.join(shared, "half").groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
@@ -104,12 +115,12 @@ def _by_document(docs: DataFrame) -> DataFrame:
             .repartition(parts, "doc_id"))
 
 
-def _open_lines(dealt: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(key, first, words, low, high) of each line that shares a half with another one."""
+def _with_words(dealt: DataFrame, lines: DataFrame) -> DataFrame:
+    """``lines`` (key, first, ...) with their ``words``, read at the place ``first``."""
     number = F.pmod("first", F.lit(LINES))
-    wanted = (_open_places(firsts).join(firsts.select("key", "first"), "key").select(
+    wanted = (lines.select(
         ((F.col("first") - number) / F.lit(LINES)).cast("long").alias("doc_id"),
-        F.struct(number.cast("int").alias("line"), "key", "first", "low", "high").alias("at"))
+        F.struct(number.cast("int").alias("line"), *lines.columns).alias("at"))
         .groupBy("doc_id").agg(F.collect_list("at").alias("wanted")))
 
     def pick(row: Column) -> Column:
@@ -122,33 +133,105 @@ def _open_lines(dealt: DataFrame, firsts: DataFrame) -> DataFrame:
     return found.filter(F.xxhash64("words") == F.col("key")).dropDuplicates(["key"])
 
 
-def _repeated_lines(docs: DataFrame, dealt: DataFrame) -> DataFrame:
+def _passages(words_per_edit: int) -> Column:
+    """Hashes of the passages that a line posts, from ``n`` and the hashes ``h`` of its words.
+
+    A line of ``k * words_per_edit`` words keeps a run of ``k * (words_per_edit - 1) / (k + 1)`` through
+    k edits. Runs grow with k, so lines with room for four edits post longer passages, which fewer
+    lines share by chance. Lines a little longer than that post both kinds, to meet shorter ones.
+    """
+    def posted(edits: int) -> Column:
+        size = max(1, -(-edits * (words_per_edit - 1) // (edits + 1)) - WINDOW + 1)
+        starts = F.slice("h", F.lit(1), F.greatest(F.lit(0), F.col("n") - (size - 1)))
+        hashes = F.transform(starts, lambda h, i: F.xxhash64(F.lit(size), h, *[F.get("h", i + k) for k in range(1, size)]))
+        # The outer transform works the hashes out once, not once per passage.
+        return F.transform(F.array(hashes), lambda g: F.array_distinct(F.transform(
+            F.slice(g, F.lit(1), F.greatest(F.lit(0), F.size(g) - (WINDOW - 1))),
+            lambda x, i: F.least(x, *[F.get(g, i + k) for k in range(1, WINDOW)]))))[0]
+
+    none = F.array().cast("array<bigint>")
+    return F.concat(F.when(F.col("n") < 4 * words_per_edit + 3, posted(2)).otherwise(none),
+                    F.when(F.col("n") >= 4 * words_per_edit, posted(4)).otherwise(none))
+
+
+def _hashed(words: Column, *salt: Column) -> Column:
+    return F.transform(F.split(words, " "), lambda w: F.xxhash64(w, *salt))
+
+
+def _coded(words: Column, salt: int) -> Column:
+    """``words`` as a string with one character per word."""
+    codes = F.transform(_hashed(words, F.lit(salt)), lambda h: F.lpad(F.hex(F.pmod(h, F.lit(55_000)) + 256), 4, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+
+def _several_edits(lines: DataFrame, firsts: DataFrame, dealt: DataFrame, words_per_edit: int) -> DataFrame:
+    """``first`` of the lines that an earlier one repeats, where both have room for two edits or more."""
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    posts = (lines.select("key", "words", _n_words(F.col("words")).alias("n")).filter(F.col("n") >= 2 * words_per_edit)
+             .select("key", "n", _hashed(F.col("words")).alias("h"))
+             .select("key", F.explode(_passages(words_per_edit)).alias("passage")).repartition(parts, "passage"))
+    shared = posts.groupBy("passage").agg(F.min("key").alias("a"), F.max("key").alias("b")).filter("a <> b")
+    posts = posts.join(shared.select("passage"), "passage").distinct().checkpoint()
+
+    bits = F.aggregate(_hashed(F.col("words")), F.lit(0).cast("long"), lambda seen, h: seen.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))))
+    found = _with_words(dealt, posts.select("key").distinct().join(firsts.select("key", "first", "n"), "key"))
+    found = found.select("key", "first", "n", bits.alias("bits"), *[
+        _coded(F.col("words"), salt).alias(f"code{salt}") for salt in (0, 1)]).checkpoint()
+
+    side = posts.join(found.select("key", "first", "n", "bits"), "key")
+    codes = found.select("key", "code0", "code1")
+    later = found.select(F.col("key").alias("later"), "first", F.col("code0").alias("later0"), F.col("code1").alias("later1"))
+
+    def repeating(earlier: DataFrame, open_: DataFrame) -> DataFrame:
+        a, b = earlier.alias("a"), open_.alias("b")
+        most = F.floor(F.least("a.n", "b.n") / words_per_edit).cast("int")
+        # An edit changes two bits at most.
+        pairs = a.join(b, (F.col("a.passage") == F.col("b.passage")) & (F.col("a.first") < F.col("b.first"))
+                       & (F.abs(F.col("a.n") - F.col("b.n")) <= most)
+                       & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2 * most))
+        pairs = pairs.select(F.col("a.key").alias("key"), F.col("b.key").alias("later"), most.alias("most")).distinct()
+        # Two words have the same character by chance once in 55,000, but hardly ever in both codes.
+        near = [F.call_function("levenshtein", F.col(f"code{i}"), F.col(f"later{i}"), F.col("most")) >= 0 for i in (0, 1)]
+        return pairs.join(codes, "key").join(later, "later").filter(near[0] & near[1]).select("first").distinct()
+
+    earliest = side.groupBy("passage").agg(F.min(F.struct("first", "key", "n", "bits")).alias("e")).select("passage", "e.*")
+    settled = repeating(earliest, side).checkpoint()
+    return settled.union(repeating(side, side.join(settled, "first", "left_anti")))
+
+
+def _repeated_lines(docs: DataFrame, dealt: DataFrame, words_per_edit: int) -> DataFrame:
     """(doc_id, line) of every line that repeats an earlier one; earlier means a smaller (doc_id, line)."""
     lines = _lines(docs)
     halves = [f"half{i}" for i in range(4)]
-    firsts = (_halves(lines).groupBy("key")
+    firsts = (_halves(lines, words_per_edit).groupBy("key")
               .agg(F.min("place").alias("first"), *[F.min(c).alias(c) for c in ("n", *halves)]).checkpoint())
-    variants = (_variants(_open_lines(dealt, firsts))
+    open_lines = _open_places(firsts, words_per_edit).join(firsts.select("key", "first"), "key")
+    variants = (_variants(_with_words(dealt, open_lines))
                 .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "variant"))
     earliest = (variants.groupBy("variant").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
                 .filter("earliest < latest"))
-    near = variants.join(earliest, "variant").filter("earliest < first").select("first").distinct()
+    near = variants.join(earliest, "variant").filter("earliest < first").select("first")
+    near = near.union(_several_edits(lines, firsts, dealt, words_per_edit)).distinct()
 
     known = firsts.select("key", "first").join(near.withColumn("near", F.lit(True)), "first", "left")
     return (lines.select("doc_id", "line", "place", "key").join(known, "key")
             .filter("near OR place <> first").select("doc_id", "line"))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, words_per_edit: int = WORDS_PER_EDIT) -> DataFrame:
     """``docs`` (doc_id, text, ...) with repeated lines taken out of ``text``; all rows and columns stay.
 
-    Blank lines stay. A document whose lines are all repeated keeps a text of what is
+    Two lines may differ by one word for every ``words_per_edit`` (5 or more) words of the shorter
+    one. Blank lines stay. A document whose lines are all repeated keeps a text of what is
     left, maybe ''. NULL texts and rows without doc_id are returned as they are. Rows with the same
     doc_id count as one document, so a repeated row keeps the same lines as the first.
     """
+    if words_per_edit < 5:
+        raise ValueError("words_per_edit must be 5 or more")
     checkpoint_dir(docs.sparkSession)
     dealt = _by_document(docs)
-    gone = _repeated_lines(docs, dealt).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    gone = _repeated_lines(docs, dealt, words_per_edit).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
 
     def kept(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 from shelflife.llm.line_dedup import drop_repeated_lines
 
@@ -8,14 +9,17 @@ def words(line):
     return re.findall(r"[^\x20\x09-\x0D]+", line)
 
 
-def one_edit(a, b):
-    """Whether two word lists differ by at most one word replaced, added or left out."""
-    if len(a) > len(b):
-        a, b = b, a
-    i = 0
-    while i < len(a) and a[i] == b[i]:
-        i += 1
-    return len(b) - len(a) <= 1 and a[i + (len(a) == len(b)):] == b[i + 1:]
+def near(a, b):
+    """Whether two word lists differ by at most one word replaced, added or left out per ten of the shorter."""
+    most = min(len(a), len(b)) // 10
+    if max(len(a), len(b)) - (Counter(a) & Counter(b)).total() > most:
+        return False
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1] <= most
 
 
 def expected(rows):
@@ -24,7 +28,7 @@ def expected(rows):
         kept = []
         for line in text.split("\n"):
             w = words(line)
-            if not w or not any(w == s or min(len(w), len(s)) >= 10 and one_edit(w, s) for s in seen):
+            if not w or not any(w == s or near(w, s) for s in seen):
                 kept.append(line)
             seen.append(w)
         out[doc_id] = "\n".join(kept)
@@ -48,6 +52,23 @@ def test_equals_brute_force(documents):
     assert got == expected(rows)
 
 
+def test_edits_grow_with_length(documents):
+    rng = random.Random(3)
+    rows = []
+    for n in (19, 20, 29, 30, 39, 40, 43, 45, 60, 99, 100, 230):
+        base = [f"w{rng.randrange(200)}" for _ in range(n)]
+        rows.append((len(rows), " ".join(base)))
+        for edits in (n // 10, n // 10, n // 10 + 1):
+            w = list(base)
+            # Spread evenly, so that no longer run stays intact than must.
+            for k in reversed(range(edits)):
+                i = (k + 1) * n // (edits + 1)
+                w[i:i + rng.choice([0, 1, 1])] = rng.choice([[], [f"new{rng.randrange(99)}"]])
+            rows.append((len(rows), " ".join(w)))
+    got = {r.doc_id: r.text for r in drop_repeated_lines(documents(*rows)).collect()}
+    assert got == expected(rows) and sum(t == "" for t in got.values()) >= 24
+
+
 def test_odd_rows_keep_their_columns(documents):
     docs = documents((1, "same line"), (1, "same line"), (2, None), (None, "same line"), (3, "same line\nnew"))
     out = drop_repeated_lines(docs)
