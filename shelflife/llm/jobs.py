@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.llm import byte_bpe, line_dedup, near_dups, quality, secret_scan, sharding, source_mix, token_files, url_reputation, vector_dups
+from shelflife.llm import (
+    byte_bpe, line_dedup, near_dups, quality, repeated_passages, secret_scan, sharding, source_mix, token_files,
+    url_reputation, vector_dups)
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
@@ -87,3 +89,10 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier line repeats."""
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier document holds."""
+    left = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
