@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.llm import (
-    byte_bpe, line_dedup, near_dups, quality, repeated_passages, secret_scan, sharding, source_mix, token_files,
-    url_reputation, vector_dups)
+    byte_bpe, fill_in_middle, line_dedup, near_dups, quality, repeated_passages, secret_scan, sharding, source_mix,
+    token_alignment, token_files, url_reputation, vector_dups)
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
@@ -96,3 +96,25 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     left = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str, definition: str | None = None, model: bytes | None = None) -> DataFrame:
+    """How two tokenizers line up in every document.
+
+    ``definition`` and ``model`` are the contents of a byte-level vocabulary and a piece model; the
+    defaults are those in the folder TOKENIZER_DIR.
+    """
+    if definition is None or model is None:
+        definition, model = token_alignment.default_vocabularies()
+    found = token_alignment.align_tokens(_table(spark, folder, "documents"), definition, model)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def documents_with_middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's form for fill-in-the-middle training, with digests of it and of the text rebuilt from it."""
+    found = fill_in_middle.rearrange(_table(spark, folder, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(text.cast("binary"), 256).alias("restored_sha256"))
