@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bytes of text in a part, at most on average; a longer text has a part of its own size.
-PART_BYTES = 64 << 20
+PART_BYTES = 16 << 20
 
 
 def number_of_parts(docs: DataFrame) -> int:

@@ -19,8 +19,9 @@ from shelflife.llm.parts import number_of_parts, part_of
 from shelflife.llm.shingles import mixed
 
 TRIGGER = 24
-# Bytes hashed at a time, and a byte that UTF-8 never uses, to stand between documents.
+# Bytes and triggers hashed at a time, and a byte that UTF-8 never uses, to stand between documents.
 CHUNK = 1 << 20
+ROWS = 1 << 16
 GAP = b"\xff"
 NO_ID = np.iinfo(np.int64).max
 
@@ -80,11 +81,16 @@ class Texts:
         new = np.diff(at, prepend=-1) != 0
         return at[new], name[new]
 
-    def surroundings(self, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def surroundings(self, which: np.ndarray | slice) -> np.ndarray:
         """A row of bytes per trigger: all strings of ``length`` bytes around it."""
         rows = np.lib.stride_tricks.sliding_window_view(self.data, self.length + self.reach)
         return rows[self.places[which] - self.reach]
 
+    def surroundings_names(self) -> np.ndarray:
+        """A hash of each trigger's surroundings, which are built for a few triggers at a time."""
+        named = [_row_names(self.surroundings(slice(i, i + ROWS))) for i in range(0, len(self.places), ROWS)]
+        return np.concatenate([np.zeros(0, np.uint64), *named])
+
 
 def _row_names(rows: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of bytes."""
@@ -188,14 +194,17 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         order, cut = texts.order[texts.owner[use]], _cut(texts.names[use], n)
         used = np.flatnonzero(np.diff(cut))
         return pa.table({"range": pa.array(used, pa.int32()), "part": pa.array([key[0].as_py()] * len(used), pa.int32()),
-                         "phrases": pa.array([rows[cut[i]:cut[i + 1]].tobytes() for i in used], pa.binary()),
+                         "phrases": pa.array([pa.compress(rows[cut[i]:cut[i + 1]].tobytes(), "zstd", asbytes=True) for i in used], pa.binary()),
                          "order": pa.array([order[cut[i]:cut[i + 1]].tobytes() for i in used], pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
-        rows = _joined(table["phrases"], np.uint8).reshape(-1, 2 * length - TRIGGER)
+        width = 2 * length - TRIGGER
+        counts = [len(x) // 8 for x in table["order"].to_pylist()]
+        texts = [pa.decompress(x, k * width, "zstd", asbytes=True) for x, k in zip(table["phrases"].to_pylist(), counts, strict=True)]
+        rows = np.frombuffer(b"".join(texts), dtype=np.uint8).reshape(-1, width)
         with np.errstate(over="ignore"):
             found, names = earlier_strings(rows, _joined(table["order"], np.int64), length), _row_names(rows)
-        ends = np.cumsum([len(x) // 8 for x in table["order"].to_pylist()])
+        ends = np.cumsum(counts)
         hits = [(a[a > 0].tobytes(), b[a > 0].tobytes())
                 for a, b in zip(np.split(found, ends[:-1]), np.split(names, ends[:-1]), strict=True)]
         return pa.table({"part": table["part"], "names": pa.array([b for _, b in hits], pa.binary()),
@@ -204,8 +213,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def cut_out(table: pa.Table, found: pa.Table) -> pa.Table:
         with np.errstate(over="ignore"):
             texts = Texts(table, length)
-            rows = texts.surroundings()
-            names = _row_names(rows)
+            names = texts.surroundings_names()
         # Where an earlier document of the part has the same surroundings, all of their strings repeat.
         known, first, group = np.unique(names, return_index=True, return_inverse=True)
         strings = np.zeros(len(known) + 1, dtype=np.uint64)
