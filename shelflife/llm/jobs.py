@@ -98,15 +98,14 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def document_token_alignment(spark: SparkSession, folder: str, definition: str | None = None, model: bytes | None = None) -> DataFrame:
+def document_token_alignment(spark: SparkSession, folder: str, ranks: bytes | None = None, model: bytes | None = None) -> DataFrame:
     """How two tokenizers line up in every document.
 
-    ``definition`` and ``model`` are the contents of a byte-level vocabulary and a piece model; the
-    defaults are those in the folder TOKENIZER_DIR.
+    ``ranks`` and ``model`` are the contents of a byte-level rank file and a piece model; the defaults
+    are those in the folder TOKENIZER_DIR.
     """
-    if definition is None or model is None:
-        definition, model = token_alignment.default_vocabularies()
-    found = token_alignment.align_tokens(_table(spark, folder, "documents"), definition, model)
+    default_ranks, default_model = token_alignment.default_vocabularies() if ranks is None or model is None else (ranks, model)
+    found = token_alignment.align_tokens(_table(spark, folder, "documents"), ranks or default_ranks, model or default_model)
     digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     return found.withColumn("groups_sha256", digest).drop("groups")
 

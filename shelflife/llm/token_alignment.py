@@ -7,7 +7,7 @@ corpus at once, brings every token to the last one of its group.
 
 from __future__ import annotations
 
-import json
+import base64
 import os
 from collections.abc import Callable, Iterator, Sequence
 
@@ -15,28 +15,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from shelflife.llm.byte_bpe import PATTERN, read_ranks
 from shelflife.llm.parts import number_of_parts, part_of
 
 # Bytes of text encoded at a time; a longer text is encoded on its own.
-CHUNK = 16 << 20
+CHUNK = 8 << 20
+# Ids aligned at a time; a longer text is aligned on its own.
+IDS = 500_000
 # White space beyond ASCII.
 WIDE_SPACES = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
-def byte_level_characters() -> dict[str, int]:
-    """The character by which byte-level vocabularies write each byte.
-
-    Printable Latin characters stand for themselves, the other bytes for the characters from 256 on.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Coder:
     """A tokenizer as a function from texts to ids, with the bytes of each id.
 
@@ -47,17 +40,14 @@ class Coder:
         self.tokens, self.encode, self.by_words = tokens, encode, by_words
 
 
-def byte_level_coder(definition: str) -> Coder:
-    """A byte-level vocabulary in the JSON format of ``tokenizers``. Texts begin with a space."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    byte = byte_level_characters()
-    tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    rules = json.loads(definition)
-    cutter = rules.get("pre_tokenizer") or {}
-    by_words = not rules.get("normalizer") and cutter.get("type") == "ByteLevel" and bool(cutter.get("use_regex", True))
-    return Coder([bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens],
-                 lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], by_words)
+def rank_coder(ranks: bytes) -> Coder:
+    """A byte-level vocabulary as a rank file's contents. Texts begin with a space."""
+    known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    coding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
+    tokens = [b""] * (max(known.values()) + 1)
+    for token, rank in known.items():
+        tokens[rank] = token
+    return Coder(tokens, lambda texts: [coding.encode_ordinary(t) for t in texts], True)
 
 
 def piece_coder(model: bytes) -> Coder:
@@ -135,8 +125,8 @@ class Alignment:
         self.links = np.repeat(np.arange(len(ends_a)), count), _ragged(first, count)
 
 
-class Part:
-    """The token ids of a part's documents, end to end, and their alignment.
+class Aligned:
+    """The token ids of some documents, end to end, and their alignment.
 
     ``bounds`` are where each document's tokens begin and end, on both sides. ``pairs`` has the two
     ids of each link in one number, the second side's first.
@@ -177,6 +167,13 @@ class Part:
         return np.diff(np.searchsorted(groups[:-1], bounds_b)), texts
 
 
+def _some(table: pa.Table) -> Iterator[pa.Table]:
+    """Runs of documents with up to about ``IDS`` ids."""
+    sizes = np.cumsum(pc.binary_length(table["a"]).to_numpy() // 2, dtype=np.int64)
+    edges = np.flatnonzero(np.diff(sizes // IDS, prepend=0)).tolist()
+    return (table.slice(i, j - i) for i, j in zip([0, *edges], [*edges, len(table)], strict=True) if j > i)
+
+
 def _encode_batches(batches: Iterator[pa.RecordBatch], a: Coder, b: Coder) -> Iterator[pa.RecordBatch]:
     """Batches of documents with the ids of both sides as bytes, ``CHUNK`` bytes of text at a time."""
     for batch in batches:
@@ -195,51 +192,57 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], a: Coder, b: Coder) -> It
                  pa.array([y.tobytes() for _, y in pairs], pa.binary())], ["part", "doc_id", "a", "b"])
 
 
-def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
+def align_tokens(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     """How the tokens of two tokenizers line up in each document, and how usual each link is.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored, and rows that share a doc_id are
-    aligned each by itself. ``definition`` is a byte-level vocabulary in the JSON format of
-    ``tokenizers`` (side A), ``model`` a ``sentencepiece`` model (side B). Both encode the text with a
-    space before it, and special tokens in it are ordinary text. Returns ``doc_id``; ``n_a`` and ``n_b``
+    aligned each by itself. ``ranks`` is the contents of a byte-level vocabulary's rank file
+    (side A), ``model`` those of a ``sentencepiece`` model (side B). Both encode the text with a space
+    before it, and special tokens in it are ordinary text. Returns ``doc_id``; ``n_a`` and ``n_b``
     (tokens); ``n_groups``; ``n_links`` (pairs of tokens that overlap); ``n_best`` (links whose ids are
     linked as often in all documents as the second id is with any); ``count_sum`` (how often the ids of
     each link are linked in all documents, summed); and ``groups`` (ids as ``a1,a2|b1;a3|b2,b3``).
     Texts that are NULL or empty, or that a tokenizer doesn't spell as they are, have no tokens.
     """
-    lengths = [np.array([len(t) for t in coder.tokens], dtype=np.int64) for coder in (byte_level_coder(definition), piece_coder(model))]
+    lengths = [np.array([len(t) for t in coder.tokens], dtype=np.int64) for coder in (rank_coder(ranks), piece_coder(model))]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _encode_batches(batches, byte_level_coder(definition), piece_coder(model))
+        yield from _encode_batches(batches, rank_coder(ranks), piece_coder(model))
 
     def list_pairs(key: tuple, table: pa.Table) -> pa.Table:
-        pairs, links = np.unique(Part(table, lengths).pairs, return_counts=True)
+        found = [np.unique(Aligned(some, lengths).pairs, return_counts=True) for some in _some(table)]
+        pairs, place = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
+        links = np.bincount(place, weights=np.concatenate([n for _, n in found]), minlength=len(pairs)).astype(np.int64)
         return pa.table({"part": pa.array(np.full(len(pairs), key[0].as_py(), np.int32)), "pair": pairs, "links": links})
 
     def describe(table: pa.Table, counts: pa.Table) -> pa.Table:
-        part = Part(table, lengths)
         known = counts.sort_by("pair")
-        at = np.searchsorted(known["pair"].to_numpy(), part.pairs)
-        groups, written = part.group_texts()
-        return pa.table({
-            "doc_id": table["doc_id"], "n_a": np.diff(part.bounds[0]), "n_b": np.diff(part.bounds[1]), "n_groups": groups,
-            "n_links": np.diff(part.link_bounds), "n_best": part.per_document(known["best"].to_numpy()[at]),
-            "count_sum": part.per_document(known["total"].to_numpy()[at]), "groups": written})
+        pairs, best, total = (known[name].to_numpy() for name in ("pair", "best", "total"))
+        out = []
+        for some in _some(table):
+            docs = Aligned(some, lengths)
+            at = np.searchsorted(pairs, docs.pairs)
+            groups, written = docs.group_texts()
+            out.append(pa.table({
+                "doc_id": some["doc_id"], "n_a": np.diff(docs.bounds[0]), "n_b": np.diff(docs.bounds[1]), "n_groups": groups,
+                "n_links": np.diff(docs.link_bounds), "n_best": docs.per_document(best[at]),
+                "count_sum": docs.per_document(total[at]), "groups": written}))
+        return pa.concat_tables(out)
 
     coded = texts.select("doc_id", "text", part_of(number_of_parts(docs))).mapInArrow(encode, "part int, doc_id long, a binary, b binary")
     parts = coded.groupBy("part")
     pairs = parts.applyInArrow(list_pairs, "part int, pair long, links long")
     totals = pairs.select("part", "pair", F.shiftright("pair", 32).alias("id"),
                           F.sum("links").over(Window.partitionBy("pair")).alias("total"))
-    best = totals.groupBy("id").agg(F.max("total").alias("most"))  # one row per id of the vocabulary at most
+    # One row per id of the vocabulary at most. With ``part`` in it, it reads the exchange that counts reads.
+    best = totals.groupBy("id").agg(F.max(F.struct("total", "part"))["total"].alias("most"))
     counts = totals.join(F.broadcast(best), "id").select("part", "pair", "total", (F.col("total") == F.col("most")).alias("best"))
     return parts.cogroup(counts.groupBy("part")).applyInArrow(
         describe, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 
 
-def default_vocabularies() -> tuple[str, bytes]:
-    """The byte-level definition and the piece model in the folder TOKENIZER_DIR."""
+def default_vocabularies() -> tuple[bytes, bytes]:
+    """The ranks and the piece model in the folder TOKENIZER_DIR."""
     folder = os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
-        return a.read(), b.read()
+    return read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")), read_ranks(os.path.join(folder, "piece_bpe_32k.model"))

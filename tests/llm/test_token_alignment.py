@@ -8,7 +8,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from shelflife.llm import token_alignment
-from shelflife.llm.token_alignment import Alignment, align_tokens, byte_level_characters, default_vocabularies
+from shelflife.llm.token_alignment import Alignment, align_tokens, default_vocabularies
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +18,9 @@ def tokenizers():
     first = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-    byte = byte_level_characters()
+    # Byte-level vocabularies write each byte as a character: printable Latin ones as they are, others from 256 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
 
     def both(text):
         a = first.encode(" " + text, add_special_tokens=False).ids
@@ -55,7 +57,8 @@ def found(docs):
 
 
 def test_equals_both_libraries_on_whole_texts(documents, tokenizers, monkeypatch):
-    monkeypatch.setattr(token_alignment, "CHUNK", 700)
+    for name, few in (("CHUNK", 700), ("IDS", 300)):
+        monkeypatch.setattr(token_alignment, name, few)
     rng = random.Random(3)
     bits = ["the", "Unbelievably", "naïve", " ", "  ", "\n", "\t ", "\u00a0", "\u3000", "漢字", "don't", "3.14", "😀", "e\u0301", "...", "<s>", "\0", "'", "é", "\u2028", "\x85"]
     made = [rng.choice(["", " ", "  "]) + "".join(rng.choice(bits) + rng.choice(["", " ", " "]) for _ in range(rng.randrange(1, 40))) for _ in range(150)]
