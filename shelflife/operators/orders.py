@@ -218,6 +218,11 @@ def recent_orders(t: Store, k: int = 10) -> DataFrame:
                       F.row_number().over(w).cast("int").alias("position"))
 
 
+def normal_status(status: Column) -> Column:
+    """A free-text status as the stored ones are written."""
+    return F.regexp_replace(F.lower(F.trim(status)), " ", "_")
+
+
 def tracking_latest_status(t: Store) -> DataFrame:
     """The latest tracking status per order and whether the stored status agrees."""
     latest = t.order_tracking.groupBy("order_id").agg(
@@ -225,7 +230,7 @@ def tracking_latest_status(t: Store) -> DataFrame:
                        F.col("id"), F.col("status"))).alias("last"),
         F.count(F.lit(1)).alias("changes"))
     orders = t.shop_orders.select(F.col("id").alias("order_id"), F.col("status").alias("stored_status"))
-    normalized = F.regexp_replace(F.lower(F.trim(F.col("last.status"))), " ", "_")
+    normalized = normal_status(F.col("last.status"))
     return (latest.join(orders, "order_id", "left")
             .select("order_id", F.col("last.status").alias("latest_status"),
                     F.col("last.changed_at").alias("latest_at"), "changes",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.operators import access, alerts, cart, catalog, integrity, orders, reports
+from shelflife.operators import access, alerts, analysis, cart, catalog, integrity, orders, reports
 from shelflife.plans import accounts, alert_changes, cart_changes, catalog_changes, checkout, lifecycle
 from shelflife.plans import checkout_run as cart_week
 from shelflife.session import output_dir
@@ -405,3 +405,32 @@ def validate_requests(spark: SparkSession, path: str) -> DataFrame:
     stored.filter(F.col("problem").isNull()).drop("problem").write.parquet(f"{out}/accepted")
     stored.filter(F.col("problem").isNotNull()).write.parquet(f"{out}/quarantined")
     return stored.select("request_id", "kind", "ts", "received_at", "copies", "problem")
+
+
+# Analyses ----------------------------------------------------------------------
+
+def reconcile_orders(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.reconcile_orders(_store(spark, path))
+
+
+def fulfilment_times(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.fulfilment_times(_store(spark, path))
+
+
+def discount_response(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.discount_response(_store(spark, path), setting(spark, "as_of"))
+
+
+def waste_report(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.waste_report(_store(spark, path), setting(spark, "as_of"))
+
+
+def customer_retention(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.customer_retention(_store(spark, path))
+
+
+def seller_payouts(spark: SparkSession, path: str) -> DataFrame:
+    """Payouts per seller and month; every payment's split is kept beside them as ``payout_shares``."""
+    out = output_dir(spark)
+    write_table(analysis.payout_shares(_store(spark, path)), out, "payout_shares")
+    return analysis.seller_payouts(read_written(spark, out, "payout_shares"))
