@@ -32,20 +32,26 @@ from shelflife.session import checkpoint_dir
 WORDS_PER_EDIT = 10
 # Neighbouring passages of which one is posted.
 WINDOW = 3
-# More lines than a text can hold.
+# More lines than a text can hold, and tags that tell apart texts under one doc_id.
 LINES = 2**31
+TAGS = 2**31
+
+
+def _tag(text: Column) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(TAGS))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (its number), place, words (single-spaced) and a hash of them, for each line with a word.
+    """doc_id, tag, line (its number), place, words (single-spaced) and a hash of them, for each line with a word.
 
-    ``place`` orders lines by doc_id, then number. It is one decimal, as Spark aggregates those by hash
-    and structs by sorting.
+    ``place`` orders lines by doc_id, then number, then ``tag``, a hash of the text. It is one decimal, as
+    Spark aggregates those by hash and structs by sorting.
     """
     flat = single_spaced(F.col("text"), "\t\x0b\x0c\r")
     lines = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        "doc_id", F.posexplode(F.split(flat, "\n")).alias("line", "words"))
-    place = F.col("doc_id").cast("decimal(20,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col("line")
+        "doc_id", _tag(F.col("text")).alias("tag"), F.posexplode(F.split(flat, "\n")).alias("line", "words"))
+    line = F.col("doc_id").cast("decimal(19,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col("line")
+    place = (line.cast("decimal(29,0)") * F.lit(TAGS).cast("decimal(10,0)") + F.col("tag")).cast("decimal(38,0)")
     return (lines.withColumn("words", F.trim("words")).filter("words <> ''")
             .withColumns({"key": F.xxhash64("words"), "place": place}))
 
@@ -117,9 +123,10 @@ def _by_document(docs: DataFrame) -> DataFrame:
 
 def _with_words(dealt: DataFrame, lines: DataFrame) -> DataFrame:
     """``lines`` (key, first, ...) with their ``words``, read at the place ``first``."""
-    number = F.pmod("first", F.lit(LINES))
+    place = ((F.col("first") - F.pmod("first", F.lit(TAGS))) / F.lit(TAGS)).cast("decimal(29,0)")
+    number = F.pmod(place, F.lit(LINES))
     wanted = (lines.select(
-        ((F.col("first") - number) / F.lit(LINES)).cast("long").alias("doc_id"),
+        ((place - number) / F.lit(LINES)).cast("long").alias("doc_id"),
         F.struct(number.cast("int").alias("line"), *lines.columns).alias("at"))
         .groupBy("doc_id").agg(F.collect_list("at").alias("wanted")))
 
@@ -201,7 +208,7 @@ def _several_edits(lines: DataFrame, firsts: DataFrame, dealt: DataFrame, words_
 
 
 def _repeated_lines(docs: DataFrame, dealt: DataFrame, words_per_edit: int) -> DataFrame:
-    """(doc_id, line) of every line that repeats an earlier one; earlier means a smaller (doc_id, line)."""
+    """(doc_id, tag, line) of every line that repeats an earlier one; earlier means a smaller (doc_id, line)."""
     lines = _lines(docs)
     halves = [f"half{i}" for i in range(4)]
     firsts = (_halves(lines, words_per_edit).groupBy("key")
@@ -215,8 +222,8 @@ def _repeated_lines(docs: DataFrame, dealt: DataFrame, words_per_edit: int) -> D
     near = near.union(_several_edits(lines, firsts, dealt, words_per_edit)).distinct()
 
     known = firsts.select("key", "first").join(near.withColumn("near", F.lit(True)), "first", "left")
-    return (lines.select("doc_id", "line", "place", "key").join(known, "key")
-            .filter("near OR place <> first").select("doc_id", "line"))
+    return (lines.select("doc_id", "tag", "line", "place", "key").join(known, "key")
+            .filter("near OR place <> first").select("doc_id", "tag", "line"))
 
 
 def drop_repeated_lines(docs: DataFrame, words_per_edit: int = WORDS_PER_EDIT) -> DataFrame:
@@ -224,21 +231,25 @@ def drop_repeated_lines(docs: DataFrame, words_per_edit: int = WORDS_PER_EDIT) -
 
     Two lines may differ by one word for every ``words_per_edit`` (5 or more) words of the shorter
     one. Blank lines stay. A document whose lines are all repeated keeps a text of what is
-    left, maybe ''. NULL texts and rows without doc_id are returned as they are. Rows with the same
-    doc_id count as one document, so a repeated row keeps the same lines as the first.
+    left, maybe ''. NULL texts and rows without doc_id are returned as they are. Rows that
+    share a doc_id are compared line by line, the smaller line number first; a row that repeats both
+    doc_id and text keeps the same lines as the first.
     """
     if words_per_edit < 5:
         raise ValueError("words_per_edit must be 5 or more")
     checkpoint_dir(docs.sparkSession)
     dealt = _by_document(docs)
-    gone = _repeated_lines(docs, dealt, words_per_edit).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    gone = _repeated_lines(docs, dealt, words_per_edit).groupBy("doc_id").agg(F.collect_set(F.struct("tag", "line")).alias("gone"))
+
+    # The lines gone from this text, and not from others under the same doc_id.
+    own = F.transform(F.filter("gone", lambda g: g["tag"] == F.col("tag")), lambda g: g["line"])
 
     def kept(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), own)
         return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
 
     # The outer transform splits a text once, not once per line.
     old = F.col("row")["text"]
     text = F.when(F.col("gone").isNull(), old).otherwise(F.transform(F.array(F.split(old, "\n")), kept)[0])
     columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
-    return dealt.join(gone, "doc_id", "left").select(*columns).union(docs.filter("doc_id IS NULL"))
+    return dealt.join(gone, "doc_id", "left").withColumn("tag", _tag(old)).select(*columns).union(docs.filter("doc_id IS NULL"))

@@ -76,3 +76,8 @@ def test_odd_rows_keep_their_columns(documents):
     assert sorted((str(r.doc_id), r.text) for r in out.collect() if r.text) == [
         ("1", "same line"), ("1", "same line"), ("3", "new"), ("None", "same line")]
     assert drop_repeated_lines(documents()).count() == 0
+
+
+def test_rows_that_share_a_doc_id_lose_their_own_lines_only(documents):
+    docs = documents((1, "alpha beta\nonly here"), (1, "gamma delta\nalpha beta"), (-2, "gamma delta"), (2**62, "alpha beta\nlast"))
+    assert sorted(r.text for r in drop_repeated_lines(docs).collect()) == ["", "alpha beta\nonly here", "gamma delta", "last"]
