@@ -179,6 +179,10 @@ def checkout_run(spark: SparkSession, path: str) -> DataFrame:
     return _write_outcome(spark, outcome, tables)
 
 
+def lock_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    return cart_week.lock_outcomes(_store(spark, path))
+
+
 def cancel_orders(spark: SparkSession, path: str) -> DataFrame:
     outcome, tables = lifecycle.cancel_orders(_store(spark, path))
     return _write_outcome(spark, outcome, tables)
