@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding with a given vocabulary of ranks.
 
 A text is cut by the vocabulary's split pattern, and each piece is merged on its
-own. Pieces repeat a lot, so a task merges each distinct piece once: pieces of about
-the same length form the rows of one padded matrix, and in every round each row
-merges its leftmost pair of least rank. Rows without a pair to merge leave the matrix.
+own. Words and pieces repeat a lot, so a task cuts each distinct word and merges each
+distinct piece once: pieces of about the same length form the rows of one padded
+matrix, and in every round each row merges its leftmost pair of least rank. Rows
+without a pair to merge leave the matrix.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +28,10 @@ NONE = np.int32(2**31 - 1)
 # Distinct pieces a task keeps, and the longest piece that is merged as a matrix row.
 KEPT_PIECES = 1_000_000
 LONGEST_ROW = 256
+# Bytes of text encoded at a time; a longer text is encoded on its own.
+CHUNK = 8 << 20
+# White space beyond ASCII.
+WIDE_SPACES = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
 def read_ranks(path: str) -> bytes:
@@ -38,6 +44,45 @@ def default_ranks() -> bytes:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Where a single space stands between two words, in UTF-8 bytes."""
+    wide = np.zeros(1 << 16, dtype=bool)
+    wide[[int.from_bytes(c.encode()[-2:]) for c in WIDE_SPACES]] = True
+    at = np.flatnonzero(data[2:-1] == 32) + 2
+    before = data[at - 1]
+    return at[(before > 32) & ~wide[data[at - 2].astype(np.int64) << 8 | before] & (data[at + 1] != 32)]
+
+
+def cut_words(data: np.ndarray, starts: np.ndarray, by_words: bool = True) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of texts that stand end to end in ``data``, and where each text's first one is.
+
+    Texts are cut before single spaces between words, where no piece of ``PATTERN`` goes on, or not at
+    all without ``by_words``. The last number is that of all words.
+    """
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[starts] = True
+    if by_words:
+        inner = word_starts(data)
+        cut[inner[~cut[inner + 1]]] = True
+    cuts = np.flatnonzero(cut)
+    places = pa.py_buffer(np.append(cuts, len(data)).astype(np.int32))
+    words = pa.Array.from_buffers(pa.binary(), len(cuts), [None, places, pa.py_buffer(data)]).dictionary_encode()
+    return words, np.append(np.searchsorted(cuts, starts), len(cuts))
+
+
+def chosen(values: pa.Array, which: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """``values`` at ``which``, joined to one binary value between every two ``bounds``."""
+    joined = values.take(which)
+    places = np.frombuffer(joined.buffers()[1], dtype=np.int32)[bounds] if len(which) else np.zeros(len(bounds), np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(places), joined.buffers()[2]])
+
+
+def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """(start, end) of consecutive rows that hold about ``limit`` together."""
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit, prepend=0)).tolist()
+    return ((i, j) for i, j in zip([0, *edges], [*edges, len(sizes)], strict=True) if j > i)
+
+
 class PairTable:
     """Open-addressing hash table from a pair of token ids to the id of the merged token."""
 
@@ -81,7 +126,10 @@ class Encoder:
     def __init__(self, ranks: bytes) -> None:
         tokens = {base64.b64decode(t): int(r) for t, r in (line.split() for line in ranks.splitlines() if line)}
         self.ranks = tokens
-        self.tokens = {r: t for t, r in tokens.items()}
+        spelled = [b""] * (max(tokens.values()) + 1)
+        for token, rank in tokens.items():
+            spelled[rank] = token
+        self.tokens = pa.array(spelled, pa.binary())
         self.bytes_ = np.array([tokens[bytes([b])] for b in range(256)], dtype=np.int32)
         self.pairs = {(tokens[t[:i]], tokens[t[i:]]): r for t, r in tokens.items() for i in range(1, len(t))
                       if t[:i] in tokens and t[i:] in tokens}
@@ -159,27 +207,20 @@ class Encoder:
                 for number, ids in self._merge_rows([data for _, data in part], width):
                     self.pieces[part[number][0]] = ids
 
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers, a few texts' pieces at a time."""
-        group: list[list[str]] = []
-        new: set[str] = set()
-        for text in texts:
-            group.append(pieces := self.split(text))
-            new.update(pieces)
-            if len(new) > 50_000:
-                yield from self._encode_group(group, new)
-                group, new = [], set()
-        yield from self._encode_group(group, new)
-
-    def _encode_group(self, group: list[list[str]], pieces: set[str]) -> Iterator[bytes]:
+    def encode(self, texts: list[bytes]) -> pa.Array:
+        """The ids of each text in UTF-8, as little-endian unsigned 32-bit integers."""
+        words, first = cut_words(np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([0, *map(len, texts)])[:-1])
+        pieces = [self.split(word) for word in words.dictionary.cast(pa.string()).to_pylist()]
         if len(self.pieces) > KEPT_PIECES:
             self.pieces.clear()
-        self.learn(pieces - self.pieces.keys())
-        for text in group:
-            yield b"".join(map(self.pieces.__getitem__, text))
+        self.learn({piece for word in pieces for piece in word} - self.pieces.keys())
+        coded = pa.array([b"".join(map(self.pieces.__getitem__, word)) for word in pieces], pa.binary())
+        return chosen(coded, words.indices, first)
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+    def decode(self, ids: list[bytes]) -> pa.Array:
+        """The bytes that each row of ids stands for."""
+        flat = np.frombuffer(b"".join(ids), dtype="<u4")
+        return chosen(self.tokens, pa.array(flat), np.cumsum([0, *(len(x) // 4 for x in ids)]))
 
 
 _encoders: dict[int, Encoder] = {}
@@ -193,20 +234,26 @@ def encoder(ranks: bytes) -> Encoder:
     return _encoders[key]
 
 
+def _by_runs(values: pa.Array, done: Callable[[list[bytes]], pa.Array]) -> pa.Array:
+    """``done`` applied to some rows at a time; NULL counts as empty."""
+    sizes = pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False)
+    return pa.concat_arrays([pa.array([], pa.binary()), *(
+        done([x or b"" for x in values.slice(i, j - i).to_pylist()]) for i, j in runs(sizes, CHUNK))])
+
+
 def encode_column(text: Column, ranks: bytes) -> Column:
     """Ids of each whole text, as binary little-endian unsigned 32-bit integers; NULL is encoded as ''."""
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(encoder(ranks).encode(texts)), dtype=object)
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        return _by_runs(texts, encoder(ranks).encode)
 
-    return encode(F.coalesce(text, F.lit("")))
+    return encode(F.coalesce(text, F.lit("")).cast("binary"))
 
 
 def decode_column(ids: Column, ranks: bytes) -> Column:
     """The bytes that ids stand for: the text's UTF-8 where they came from a text. NULL stays NULL."""
-    @F.pandas_udf("binary")
-    def decode(batch: pd.Series) -> pd.Series:
-        own = encoder(ranks)
-        return pd.Series([None if x is None else own.decode(x) for x in batch], dtype=object)
+    @F.arrow_udf("binary")
+    def decode(batch: pa.Array) -> pa.Array:
+        return _by_runs(batch, encoder(ranks).decode)
 
-    return decode(ids)
+    return F.when(ids.isNotNull(), decode(ids))

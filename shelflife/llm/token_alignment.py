@@ -19,15 +19,13 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.llm.byte_bpe import PATTERN, read_ranks
+from shelflife.llm.byte_bpe import PATTERN, cut_words, read_ranks, runs
 from shelflife.llm.parts import number_of_parts, part_of
 
 # Bytes of text encoded at a time; a longer text is encoded on its own.
 CHUNK = 8 << 20
 # Ids aligned at a time; a longer text is aligned on its own.
 IDS = 500_000
-# White space beyond ASCII.
-WIDE_SPACES = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
 class Coder:
@@ -64,25 +62,11 @@ def _ids_type(coder_size: int) -> type:
     return np.uint16 if coder_size <= 1 << 16 else np.uint32
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Where a single space stands between two words, in UTF-8 bytes."""
-    wide = np.zeros(1 << 16, dtype=bool)
-    wide[[int.from_bytes(c.encode()[-2:]) for c in WIDE_SPACES]] = True
-    at = np.flatnonzero(data[2:-1] == 32) + 2
-    before = data[at - 1]
-    return at[(before > 32) & ~wide[data[at - 2].astype(np.int64) << 8 | before] & (data[at + 1] != 32)]
-
-
 def _encoded(coder: Coder, data: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     """The ids of each text in ``data``, none where their bytes aren't the text's."""
-    cuts = starts
-    if coder.by_words:
-        inner = _word_starts(data)
-        cuts = np.union1d(starts, inner[~np.isin(inner + 1, starts)])
-    words = pa.Array.from_buffers(pa.binary(), len(cuts), [
-        None, pa.py_buffer(np.append(cuts, len(data)).astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
+    words, first = cut_words(data, starts, coder.by_words)
     coded = pa.array(coder.encode(words.dictionary.cast(pa.string()).to_pylist()), pa.list_(pa.int32())).take(words.indices)
-    bounds = coded.offsets.to_numpy()[np.append(np.searchsorted(cuts, starts), len(cuts))].tolist()
+    bounds = coded.offsets.to_numpy()[first].tolist()
     ids = coded.flatten()
     spelled = pa.array(coder.tokens, pa.binary()).take(ids)
     places = np.frombuffer(spelled.buffers()[1], dtype=np.int32)[bounds].tolist()
@@ -169,19 +153,13 @@ class Aligned:
 
 def _some(table: pa.Table) -> Iterator[pa.Table]:
     """Runs of documents with up to about ``IDS`` ids."""
-    sizes = np.cumsum(pc.binary_length(table["a"]).to_numpy() // 2, dtype=np.int64)
-    edges = np.flatnonzero(np.diff(sizes // IDS, prepend=0)).tolist()
-    return (table.slice(i, j - i) for i, j in zip([0, *edges], [*edges, len(table)], strict=True) if j > i)
+    return (table.slice(i, j - i) for i, j in runs(pc.binary_length(table["a"]).to_numpy() // 2, IDS))
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], a: Coder, b: Coder) -> Iterator[pa.RecordBatch]:
     """Batches of documents with the ids of both sides as bytes, ``CHUNK`` bytes of text at a time."""
     for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch["text"].cast(pa.binary())).to_numpy().astype(np.int64))
-        edges = np.flatnonzero(np.diff(sizes // CHUNK, prepend=0)).tolist()
-        for i, j in zip([0, *edges], [*edges, len(batch)], strict=True):
-            if i == j:
-                continue
+        for i, j in runs(pc.binary_length(batch["text"]).to_numpy(), CHUNK):
             some = batch.slice(i, j - i)
             texts = [b" " + t if t else b" " for t in some["text"].cast(pa.binary()).to_pylist()]
             data, starts = np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([0] + [len(t) for t in texts])[:-1]

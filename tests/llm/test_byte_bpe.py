@@ -23,9 +23,12 @@ def test_ids_equal_the_librarys_and_decode_to_the_text():
     rng = random.Random(5)
     noise = ["".join(chr(rng.choice([32, 10, 39, rng.randrange(33, 1500), rng.randrange(97, 123)])) for _ in range(n))
              for n in (3, 40, 400, 4000)]
-    for text, ids in zip(TEXTS + noise, own.encode(TEXTS + noise), strict=True):
+    # Pieces around the longest that is merged in a matrix, and longer ones.
+    texts = TEXTS + noise + [" " + "".join(rng.choices("abcdefgh", k=n)) for n in (*range(250, 262), 3000)]
+    found = own.encode([t.encode() for t in texts]).to_pylist()
+    for text, ids in zip(texts, found, strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(text)
-        assert own.decode(ids) == text.encode()
+    assert own.decode(found).to_pylist() == [t.encode() for t in texts]
 
 
 def test_columns_keep_rows_and_nulls(documents):
