@@ -14,6 +14,7 @@ Both are written by Spark, so any store that Spark writes to will do.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import re
 import uuid
@@ -35,10 +36,11 @@ KEPT_WORDS = 1_200_000
 
 
 class WordTokenizer:
-    """Encodes whole texts with a ``tokenizers`` file whose tokens never span white space.
+    """Encodes whole texts as the ``tokenizers`` library does with a given file.
 
-    The vocabulary lower-cases texts and drops white space, so a text's ids are those of
-    its words in order. Each distinct word goes through the library once per task. Words of
+    A vocabulary that lower-cases texts and drops white space gives a text the ids of its words in
+    order. Texts that hold a special token, and all texts of other vocabularies, go to the library
+    as they are. Each distinct word goes through the library once per task. Words of
     ASCII and Latin-1 letters are first cut where letters meet other characters, as the
     vocabulary does too; the exception is the apostrophe, which may join letters behind it.
     """
@@ -50,7 +52,10 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        rules = json.loads(definition)
+        steps = [step.get("type") for step in (rules.get("normalizer") or {}).get("normalizers", [])]
+        self.by_words = steps == ["NFC", "Replace", "Lowercase"] and bool(rules["model"].get("end_of_word_suffix"))
+        self.special = [token["content"] for token in rules.get("added_tokens", [])]
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
         # The vocabulary writes each byte as one visible character; those without one of their own
@@ -60,6 +65,13 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        whole = [i for i, text in enumerate(texts) if not self.by_words or any(token in text for token in self.special)]
+        found = self.tokenizer.encode_batch_fast([texts[i] for i in whole], add_special_tokens=False)
+        apart = {i: np.array(e.ids, dtype="<u4").tobytes() for i, e in zip(whole, found, strict=True)}
+        coded = iter(self._encode_words([text for i, text in enumerate(texts) if i not in apart]))
+        return [apart[i] if i in apart else next(coded) for i in range(len(texts))]
+
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
         split = [text.encode().lower().split() for text in texts]  # both act on ASCII only
         if len(self.words) + len(self.parts) > KEPT_WORDS:
             self.words.clear()

@@ -1,3 +1,4 @@
+import os
 import zlib
 
 import numpy as np
@@ -38,7 +39,6 @@ def test_files_return_the_librarys_ids(spark, documents):
     folder = tf.new_folder(spark)
     tf.write_token_files(documents(*rows), folder, definition, end_id=2)
     got = tf.read_token_files(spark, folder).orderBy("start").collect()
-    library.encode_special_tokens = True
     expected = {(d, tuple(library.encode(t or "", add_special_tokens=False).ids) + (2,)) for d, t in rows}
     assert len(got) == len(rows) and {(r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in got} == expected
     assert [r.doc_id for r in got] == sorted((d for d, _ in rows), key=lambda d: (d is not None, d or 0))
@@ -47,6 +47,14 @@ def test_files_return_the_librarys_ids(spark, documents):
     assert sums == sum(zlib.crc32(r.ids) for r in got)
 
 
+def test_other_vocabularies_see_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    texts = ["Upper and  lower CASE\n", "", "x<|endoftext|>"]
+    found = [np.frombuffer(x, "<u4").tolist() for x in tf.WordTokenizer(definition).encode(texts)]
+    assert found == [Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_empty_table(spark, documents):
     folder = tf.new_folder(spark)
     tf.write_token_files(documents(), folder, tf.default_tokenizer(), end_id=2)
