@@ -117,10 +117,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: in
                                                      F.floor((F.col("to") - 1) / F.col("slot_size")))))
             .withColumn("cut", F.greatest(F.col("from"), F.col("turn") * F.col("slot_size")))
             .withColumn("words", F.least("to", (F.col("turn") + 1) * F.col("slot_size")) - F.col("cut")))
-    mix = uses.join(slots, ["src", "turn"]).select(
-        "slot", "doc_id", "repeat", (F.col("cut") - F.col("from")).alias("first_word"), "words")
-    # What lies before the goal, summed over all uses.
-    taken = sum((F.greatest(F.lit(0), F.least("size", F.col("goal") - F.col("start") - F.col("source_size") * use))
-                 for use in range(repeats)), F.lit(0))
-    return lined.select(*carry, "doc_id", "source", "size", "source_size", "target",
-                        taken.cast("long").alias("taken")), mix
+    placed = uses.join(slots, ["src", "turn"])
+    mix = placed.select("slot", "doc_id", "repeat", (F.col("cut") - F.col("from")).alias("first_word"), "words")
+    # Documents with words differ in where they start in their source; those without take no part.
+    taken = placed.groupBy("src", F.col("start").alias("at")).agg(F.sum("words").cast("long").alias("taken"))
+    at = F.when(F.col("size") > 0, F.col("start")).otherwise(-1 - F.pmod("key", F.lit(1 << 40)))
+    per_doc = lined.withColumn("at", at).join(taken, ["src", "at"], "left")
+    return per_doc.select(*carry, "doc_id", "source", "size", "source_size", "target",
+                          F.coalesce("taken", F.lit(0).cast("long")).alias("taken")), mix

@@ -2,7 +2,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from shelflife.llm.source_mix import mix_sources
+from shelflife.llm import source_mix
+from shelflife.llm.source_mix import mix_sources, schedule
 
 
 def filled(sizes, weights):
@@ -58,3 +59,23 @@ def test_small_sources_meet_their_targets(documents):
 def test_empty_and_wordless_tables(documents):
     assert mix_sources(documents())[0].count() == 0
     assert [r.taken for r in mix_sources(documents("", None, " "))[0].collect()] == [0, 0, 0]
+
+
+def test_schedule_equals_brute_force(spark):
+    goals, slot_words = [50, 0, 7, 121, 1], 5
+    slots = [src for src, goal in enumerate(goals) for _ in range(-(-goal // slot_words))]
+    bits = len(f"{len(slots):b}")
+    visits = sorted(range(len(slots)), key=lambda i: int(f"{i:0{bits}b}"[::-1], 2))
+    turns, expected = defaultdict(int), []
+    for slot, i in enumerate(visits):
+        expected.append((slot, slots[i], turns[slots[i]]))
+        turns[slots[i]] += 1
+    targets = spark.createDataFrame(list(enumerate(goals)), "src int, goal long")
+    assert sorted(map(tuple, schedule(targets, F.lit(slot_words)).collect())) == expected
+
+
+def test_the_schedule_decides_what_is_taken(documents, monkeypatch):
+    docs = documents(*[(i, "word " * (1 + i % 5), "ab"[i % 2]) for i in range(40)])
+    monkeypatch.setattr(source_mix, "schedule", lambda *given: schedule(*given).filter("src = 0"))
+    taken = mix_sources(docs)[0].groupBy("source").agg(F.sum("taken").alias("taken"))
+    assert {r.source: r.taken > 0 for r in taken.collect()} == {"a": True, "b": False}
