@@ -3,10 +3,10 @@
 Lines are equal if their words are. A line also repeats one that differs by some words,
 replaced, added or left out: one for every ``WORDS_PER_EDIT`` words of the shorter line.
 
-Lines that differ by one word share a variant with a word deleted (or with a gap, for the shorter of two). Variants are hashed from the words
-before and after the place, each counted from its own end of the line, so equal variants
-mean a true edit distance of one word, and the earliest line of each variant is found by a
-plain minimum, however many lines share it.
+Near lines with room for one edit only share a variant with a word deleted (or with a gap,
+for the shorter of two). Variants are hashed from the words before and after the place, each
+counted from its own end of the line, so equal variants mean a true edit distance of one word,
+and the earliest line of each variant is found by a plain minimum, however many lines share it.
 
 Emitting every variant of every line would multiply the corpus. An edit leaves the first or
 the second half of a line intact, so variants are only made of lines that share a half with
@@ -30,8 +30,6 @@ from shelflife.llm.text import single_spaced
 from shelflife.session import checkpoint_dir
 
 WORDS_PER_EDIT = 10
-# Neighbouring passages of which one is posted.
-WINDOW = 3
 # More lines than a text can hold, and tags that tell apart texts under one doc_id.
 LINES = 2**31
 TAGS = 2**31
@@ -60,6 +58,11 @@ def _n_words(words: Column) -> Column:
     return F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "), F.lit(""))) + 1
 
 
+def _one_edit(words_per_edit: int) -> Column:
+    """Whether a line of ``n`` words can be one of two whose shorter one has room for one edit only."""
+    return F.col("n").between(words_per_edit, 2 * words_per_edit)
+
+
 def _cuts() -> list[tuple[Column, Column]]:
     """Length and first half of a line of ``n`` words, for itself and for a line of one word less."""
     return [(F.col("n") - less, F.floor((F.col("n") - less) / 2).cast("int")) for less in (0, 1)]
@@ -68,11 +71,11 @@ def _cuts() -> list[tuple[Column, Column]]:
 def _halves(lines: DataFrame, words_per_edit: int) -> DataFrame:
     """Add ``n`` (words) and ``half0`` to ``half3``: hashes of both halves for each of the cuts.
 
-    Lines under ``words_per_edit`` words have no halves.
+    Only lines that ``_one_edit`` names have halves.
     """
     def some(side: str, length: Column, count: Column) -> Column:
         part = F.call_function("substring_index", F.col("words"), F.lit(" "), count)
-        return F.when(F.col("n") >= words_per_edit, F.xxhash64(length, F.lit(side), part))
+        return F.when(_one_edit(words_per_edit), F.xxhash64(length, F.lit(side), part))
 
     halves = [h for length, half in _cuts() for h in (some("start", length, half), some("end", length, half - length))]
     return lines.withColumn("n", _n_words(F.col("words"))).withColumns({f"half{i}": h for i, h in enumerate(halves)})
@@ -84,7 +87,7 @@ def _open_places(firsts: DataFrame, words_per_edit: int) -> DataFrame:
     for i, (_, half) in enumerate(_cuts()):
         parts.append(F.struct(F.col(f"half{2 * i}").alias("half"), half.alias("low"), F.col("n").alias("high")))
         parts.append(F.struct(F.col(f"half{2 * i + 1}").alias("half"), F.lit(0).alias("low"), (half + 1).alias("high")))
-    parts = firsts.filter(F.col("n") >= words_per_edit).select("key", F.explode(F.array(*parts)).alias("h")).select("key", "h.*")
+    parts = firsts.filter(_one_edit(words_per_edit)).select("key", F.explode(F.array(*parts)).alias("h")).select("key", "h.*")
     shared = parts.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
     return parts.join(shared, "half").groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
@@ -144,17 +147,20 @@ def _passages(words_per_edit: int) -> Column:
     """Hashes of the passages that a line posts, from ``n`` and the hashes ``h`` of its words.
 
     A line of ``k * words_per_edit`` words keeps a run of ``k * (words_per_edit - 1) / (k + 1)`` through
-    k edits. Runs grow with k, so lines with room for four edits post longer passages, which fewer
-    lines share by chance. Lines a little longer than that post both kinds, to meet shorter ones.
+    k edits. Runs grow with k, so lines with room for four edits post one of more passages. Lines a
+    little longer than that post both kinds, to meet shorter ones. A passage takes half a run and a
+    word: longer ones would be posted more often, and shorter ones shared by chance.
     """
     def posted(edits: int) -> Column:
-        size = max(1, -(-edits * (words_per_edit - 1) // (edits + 1)) - WINDOW + 1)
+        run = -(-edits * (words_per_edit - 1) // (edits + 1))
+        size = run // 2 + 1
+        window = run - size + 1
         starts = F.slice("h", F.lit(1), F.greatest(F.lit(0), F.col("n") - (size - 1)))
-        hashes = F.transform(starts, lambda h, i: F.xxhash64(F.lit(size), h, *[F.get("h", i + k) for k in range(1, size)]))
+        hashes = F.transform(starts, lambda h, i: F.xxhash64(F.lit(edits), h, *[F.get("h", i + k) for k in range(1, size)]))
         # The outer transform works the hashes out once, not once per passage.
         return F.transform(F.array(hashes), lambda g: F.array_distinct(F.transform(
-            F.slice(g, F.lit(1), F.greatest(F.lit(0), F.size(g) - (WINDOW - 1))),
-            lambda x, i: F.least(x, *[F.get(g, i + k) for k in range(1, WINDOW)]))))[0]
+            F.slice(g, F.lit(1), F.greatest(F.lit(0), F.size(g) - (window - 1))),
+            lambda x, i: F.least(x, *[F.get(g, i + k) for k in range(1, window)]))))[0]
 
     none = F.array().cast("array<bigint>")
     return F.concat(F.when(F.col("n") < 4 * words_per_edit + 3, posted(2)).otherwise(none),
