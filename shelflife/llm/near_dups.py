@@ -40,10 +40,14 @@ _FACTORS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """MinHash values (32 bits) of non-empty shingle sets: one row per set."""
+    """MinHash values of non-empty shingle sets: one row per set.
+
+    A large set's least hash has few bits that differ between sets, so 32 bits are taken of a hash of it.
+    """
     starts = np.cumsum([0, *[len(s) for s in sets[:-1]]])
     joined = np.concatenate(sets)
-    return np.stack([np.minimum.reduceat(joined * f, starts) >> np.uint64(32) for f in _FACTORS], axis=1).astype(np.uint32)
+    least = np.stack([np.minimum.reduceat(joined * f, starts) for f in _FACTORS], axis=1)
+    return (mixed(least) >> np.uint64(32)).astype(np.uint32)
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -131,6 +135,7 @@ def candidate_links(index: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
         pair, node, rows = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, COORDINATES), np.uint8)
+        going_on = np.zeros(0, np.int64)  # the pair of a long list that may have more entries
         for batch in batches:
             pair = np.concatenate([pair, batch["pair"].to_numpy()])
             node = np.concatenate([node, batch["class"].to_numpy()])
@@ -139,8 +144,10 @@ def candidate_links(index: DataFrame) -> DataFrame:
             # Long lists: everything is linked to the first entry, which alone is carried on.
             starts = np.flatnonzero(np.diff(pair, prepend=pair[:1] - 1))
             sizes = np.diff(np.append(starts, len(pair)))
+            long = (sizes > LIST) | np.isin(pair[starts], going_on)
+            going_on = pair[starts[-1:]][long[-1:]]
             keep = np.ones(len(pair), dtype=bool)
-            for start, size in zip(starts[sizes > LIST].tolist(), sizes[sizes > LIST].tolist(), strict=True):
+            for start, size in zip(starts[long].tolist(), sizes[long].tolist(), strict=True):
                 rest = node[start + 1:start + size]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rest), node[start])), pa.array(rest)], ["a", "b"])
                 keep[start + 1:start + size] = False

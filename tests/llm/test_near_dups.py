@@ -55,6 +55,21 @@ def test_large_groups_are_compared_in_blocks():
     assert [r[2] for r in brute_force(list(enumerate(copies)))] == label.tolist()
 
 
+def test_long_posting_lists_stay_whole_over_several_batches(spark):
+    rng = random.Random(5)
+    entries = [(pair, 100_000 * pair + i, rng.randbytes(near_dups.COORDINATES)) for pair, n in ((1, 10_500), (2, 3)) for i in range(n)]
+    index = spark.createDataFrame(entries, "pair long, class long, signature binary")
+    groups = connected_components(near_dups.candidate_links(index)).groupBy("component").count().collect()
+    assert [tuple(g) for g in groups] == [(100_000, 10_500)]
+
+
+def test_signatures_of_large_sets_differ():
+    rng = random.Random(9)
+    sets = list(near_dups.shingle_sets([" ".join(rng.choices("abcdefghijkl", k=30_000)) for _ in range(2)]))
+    rows = near_dups.signatures(sets)
+    assert (rows >> 24).max() > 200 and (rows[0] != rows[1]).mean() > 0.5
+
+
 def test_empty_table(documents):
     assert found(documents()) == []
 
