@@ -6,7 +6,9 @@ session's output location, and return the outcomes read back from there, so
 the returned rows are exactly what was stored.
 
 Parameters default to the settings below and can be overridden per session
-with ``spark.conf.set("shelflife.<name>", value)``.
+with ``spark.conf.set("shelflife.<name>", value)``. The filters ``category``,
+``customer``, ``seller`` (ids) and ``status`` are off unless set. They narrow the
+read-only jobs that can show one category, customer, seller or status.
 """
 
 from __future__ import annotations
@@ -41,6 +43,16 @@ def setting(spark: SparkSession, name: str) -> str:
     return spark.conf.get(f"shelflife.{name}", DEFAULTS[name])
 
 
+def chosen(spark: SparkSession, name: str) -> str | None:
+    """The value that a filter is set to; None if it is unset or blank."""
+    return (spark.conf.get(f"shelflife.{name}", None) or "").strip() or None
+
+
+def chosen_id(spark: SparkSession, name: str) -> int | None:
+    value = chosen(spark, name)
+    return None if value is None else int(value)
+
+
 def _store(spark: SparkSession, path: str) -> Store:
     return load_store(spark, path)
 
@@ -65,8 +77,8 @@ def expiring_soon(spark: SparkSession, path: str) -> DataFrame:
 
 
 def browse_deals(spark: SparkSession, path: str) -> DataFrame:
-    return catalog.browse_deals(_store(spark, path), setting(spark, "as_of"), None, setting(spark, "q"),
-                                setting(spark, "sort"))
+    return catalog.browse_deals(_store(spark, path), setting(spark, "as_of"), chosen_id(spark, "category"),
+                                setting(spark, "q"), setting(spark, "sort"))
 
 
 def catalog_urgency(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +86,7 @@ def catalog_urgency(spark: SparkSession, path: str) -> DataFrame:
 
 
 def product_inventory(spark: SparkSession, path: str) -> DataFrame:
-    return catalog.product_inventory(_store(spark, path), setting(spark, "as_of"))
+    return catalog.product_inventory(_store(spark, path), setting(spark, "as_of"), chosen_id(spark, "seller"))
 
 
 def search_users(spark: SparkSession, path: str) -> DataFrame:
@@ -110,15 +122,15 @@ def deactivate_expired(spark: SparkSession, path: str) -> DataFrame:
 # Cart and alerts -------------------------------------------------------------
 
 def cart_lines(spark: SparkSession, path: str) -> DataFrame:
-    return cart.cart_lines(_store(spark, path), setting(spark, "as_of"))
+    return cart.cart_lines(_store(spark, path), setting(spark, "as_of"), chosen_id(spark, "customer"))
 
 
 def checkout_lines(spark: SparkSession, path: str) -> DataFrame:
-    return cart.checkout_lines(_store(spark, path), setting(spark, "as_of"))
+    return cart.checkout_lines(_store(spark, path), setting(spark, "as_of"), chosen_id(spark, "customer"))
 
 
 def cart_totals(spark: SparkSession, path: str) -> DataFrame:
-    return cart.cart_totals(_store(spark, path), setting(spark, "as_of"))
+    return cart.cart_totals(_store(spark, path), setting(spark, "as_of"), chosen_id(spark, "customer"))
 
 
 def cart_count(spark: SparkSession, path: str) -> DataFrame:
@@ -262,11 +274,11 @@ def order_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def customer_orders(spark: SparkSession, path: str) -> DataFrame:
-    return orders.customer_orders(_store(spark, path))
+    return orders.customer_orders(_store(spark, path), chosen_id(spark, "customer"))
 
 
 def order_receipts(spark: SparkSession, path: str) -> DataFrame:
-    return orders.order_receipts(_store(spark, path))
+    return orders.order_receipts(_store(spark, path), chosen_id(spark, "customer"))
 
 
 def receipt_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -278,11 +290,11 @@ def receipt_savings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def seller_orders(spark: SparkSession, path: str) -> DataFrame:
-    return orders.seller_orders(_store(spark, path))
+    return orders.seller_orders(_store(spark, path), chosen_id(spark, "seller"), chosen(spark, "status"))
 
 
 def seller_order_lines(spark: SparkSession, path: str) -> DataFrame:
-    return orders.seller_order_lines(_store(spark, path))
+    return orders.seller_order_lines(_store(spark, path), chosen_id(spark, "seller"))
 
 
 def order_timeline(spark: SparkSession, path: str) -> DataFrame:
@@ -290,7 +302,7 @@ def order_timeline(spark: SparkSession, path: str) -> DataFrame:
 
 
 def admin_order_search(spark: SparkSession, path: str) -> DataFrame:
-    return orders.admin_order_search(_store(spark, path), None, setting(spark, "q"))
+    return orders.admin_order_search(_store(spark, path), chosen(spark, "status"), setting(spark, "q"))
 
 
 def recent_orders(spark: SparkSession, path: str) -> DataFrame:
