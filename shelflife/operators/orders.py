@@ -54,15 +54,27 @@ def order_progress(t: Store) -> DataFrame:
         F.col("status").isin("delivered", "cancelled").alias("is_final"))
 
 
-def order_summary(t: Store) -> DataFrame:
-    """Orders with at least one line and an existing customer, with their item list."""
+def order_headers(t: Store) -> DataFrame:
+    """Orders with an existing customer, and that customer's name and email."""
     customers = t.accounts.select(F.col("id").alias("customer_id"),
                                   F.col("name").alias("customer_name"),
                                   F.col("email").alias("customer_email"))
     orders = t.shop_orders.select(F.col("id").alias("order_id"), "customer_id", *HEADER)
-    return (orders.join(line_rollup(t.order_lines), "order_id").join(customers, "customer_id")
-            .select("order_id", *HEADER, "customer_name", "customer_email", "item_count",
-                    "items", "total_qty"))
+    return orders.join(customers, "customer_id").select("order_id", *HEADER, "customer_name", "customer_email")
+
+
+def order_summary(t: Store) -> DataFrame:
+    """Orders with at least one line and an existing customer, with their item list."""
+    return order_headers(t).join(line_rollup(t.order_lines), "order_id").select(
+        "order_id", *HEADER, "customer_name", "customer_email", "item_count", "items", "total_qty")
+
+
+def newest_orders(t: Store, headers: DataFrame, k: int) -> DataFrame:
+    """The k newest of ``headers`` that have a line, with their ``position``."""
+    with_lines = headers.join(t.order_lines.select("order_id"), "order_id", "left_semi")
+    top = with_lines.orderBy(*newest_first()).limit(k)
+    # The limit leaves at most k rows, so a single ordered window is cheap.
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*newest_first())).cast("int"))
 
 
 def customer_orders(t: Store, customer: int | None = None) -> DataFrame:
@@ -194,8 +206,11 @@ def order_timeline(t: Store) -> DataFrame:
 
 def admin_order_search(t: Store, status: str | None = None, q: str | None = None,
                        k: int = 200) -> DataFrame:
-    """Order search by status and customer name, email or order number; newest k."""
-    rows = order_summary(t)
+    """Order search by status and customer name, email or order number; newest k.
+
+    Item lists are built for the k orders found only.
+    """
+    rows = order_headers(t)
     if status in ORDER_STATUSES:
         rows = rows.filter(F.col("status") == F.lit(status))
     text = (q or "").strip()
@@ -203,19 +218,16 @@ def admin_order_search(t: Store, status: str | None = None, q: str | None = None
         rows = rows.filter(contains_pattern(F.col("customer_name"), text)
                            | contains_pattern(F.col("customer_email"), text)
                            | (F.col("order_id") == F.lit(leading_int(text))))
-    top = rows.orderBy(*newest_first()).limit(k)
-    # The limit leaves at most k rows, so a single ordered window is cheap.
-    w = Window.orderBy(*newest_first())
-    return top.select("order_id", *HEADER, "customer_name", "customer_email", "items",
-                      "item_count", "total_qty", F.row_number().over(w).cast("int").alias("position"))
+    top = newest_orders(t, rows, k)
+    # At most k rows are broadcast.
+    return line_rollup(t.order_lines.join(F.broadcast(top), "order_id"), top.columns).select(
+        "order_id", *HEADER, "customer_name", "customer_email", "items", "item_count", "total_qty", "position")
 
 
 def recent_orders(t: Store, k: int = 10) -> DataFrame:
     """The k newest rows of the order summary."""
-    top = order_summary(t).orderBy(*newest_first()).limit(k)
-    w = Window.orderBy(*newest_first())
-    return top.select("order_id", "created_at", "total_amount", "status", "customer_name",
-                      F.row_number().over(w).cast("int").alias("position"))
+    return newest_orders(t, order_headers(t), k).select(
+        "order_id", "created_at", "total_amount", "status", "customer_name", "position")
 
 
 def normal_status(status: Column) -> Column:
