@@ -21,6 +21,22 @@ _LOCAL = "__local"
 _OFFSET = "__offset"
 
 
+def _ranged(df: DataFrame, order: Sequence[str | Column], splits: int | None = None) -> DataFrame:
+    """``df`` in range partitions of ``order``, with each row's partition and its place there from 1.
+
+    Rows are shuffled once. Range bounds come from a sample, so the rows are checkpointed with
+    their places, and all that is derived from them agrees. That happens when they are first read.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = splits or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The id holds the partition in its upper bits and counts the partition's rows in the lower 33.
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn(_LOCAL, F.monotonically_increasing_id()).checkpoint(eager=False))
+    return ranged.withColumns({_PID: F.shiftright(_LOCAL, 33).cast("int"),
+                               _LOCAL: F.col(_LOCAL).bitwiseAND(F.lit((1 << 33) - 1)) + 1})
+
+
 def number_rows(df: DataFrame, order: Sequence[str | Column], out: str,
                 start: Column | int = 0, splits: int | None = None) -> DataFrame:
     """Add ``out`` = start + 1, start + 2, ... in the total order ``order``.
@@ -28,24 +44,15 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], out: str,
     The order must be total (unique keys). Rows are range-partitioned on the
     order, numbered within each range, and shifted by the counts of the
     ranges before it; only the per-range counts meet in one place.
-
-    Range bounds come from a sample, and a recomputed upstream shuffle may
-    present rows in another order, so the range assignment is checkpointed
-    once and both the numbering and the counts read that same copy.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = splits or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()).checkpoint()
-    local = ranged.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*order)))
-    counts = local.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+    ranged = _ranged(df, order, splits)
+    counts = ranged.groupBy(_PID).agg(F.max(_LOCAL).alias("__n"))
     offsets = counts.select(
         _PID,
         F.coalesce(F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias(_OFFSET))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (local.join(F.broadcast(offsets), _PID)
+    return (ranged.join(F.broadcast(offsets), _PID)
             .withColumn(out, (start_col + F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
             .drop(_PID, _LOCAL, _OFFSET))
 
@@ -55,16 +62,18 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
 
     Same result as ``row_number()`` over ``Window.partitionBy(keys)``, but a
     key holding a large share of the rows is spread over several range
-    partitions instead of one task: rows are numbered globally by
-    (keys, order), and each key's first number is subtracted. Keys must not
-    be NULL.
+    partitions instead of one task. Each (range, key) has its own offset, the
+    key's rows in earlier ranges, so no step gathers a key's rows. Keys must
+    not be NULL.
     """
     keys = list(keys)
-    numbered = number_rows(df, [*[F.col(k) for k in keys], *order], "__global")
-    firsts = numbered.groupBy(*keys).agg(F.min("__global").alias("__first"))
-    return (numbered.join(firsts, keys)
-            .withColumn(out, (F.col("__global") - F.col("__first") + 1).cast("int"))
-            .drop("__global", "__first"))
+    ranged = _ranged(df, [*[F.col(k) for k in keys], *order])
+    parts = ranged.groupBy(_PID, *keys).agg(F.min(_LOCAL).alias("__low"), F.count(F.lit(1)).alias("__n"))
+    earlier = F.sum("__n").over(Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select(_PID, *keys, (F.coalesce(earlier, F.lit(0)) - F.col("__low") + 1).alias(_OFFSET))
+    return (ranged.join(offsets, [_PID, *keys])
+            .withColumn(out, (F.col(_LOCAL) + F.col(_OFFSET)).cast("int"))
+            .drop(_PID, _LOCAL, _OFFSET))
 
 
 def time_bucket(ts: Column, seconds: int = 3600) -> Column:

@@ -33,6 +33,15 @@ REQUIRED_FIELDS = {
     "toggle_user": ["target_user_id"],
 }
 
+# All fields that a kind sets beside its actor, time and channel.
+FIELDS = {
+    **REQUIRED_FIELDS,
+    "cancel": ["order_id", "note"],
+    "status_change": ["order_id", "status", "note"],
+    "alert_remove": ["alert_id", "product_id"],
+    "product_upsert": ["product_id", "listing"],
+}
+
 
 def normal_kind(kind: Column) -> Column:
     """Kinds compare trimmed and lower-cased."""
@@ -48,11 +57,16 @@ def first_copies(requests: DataFrame, kinds: Iterable[str] | None = None,
     the same instant are ordered by kind and then by their other columns in
     schema order, NULLs first, so the choice is deterministic. A request counts
     as one of ``kinds`` only if its first copy is of such a kind. Copies of
-    other kinds still compete, but travel without their payload.
+    other kinds still compete, but travel without their payload. Fields that
+    none of ``kinds`` sets are not read, and are NULL.
     """
     df = requests.withColumn("kind", normal_kind(F.col("kind")))
     others = [c for c in df.columns if c not in ("request_id", "received_at", "kind")]
+    unread = []
     if kinds is not None:
+        used = {"actor_id", "ts", "channel"}.union(*[FIELDS[k] for k in kinds])
+        unread = [c for c in others if c not in used]
+        others = [c for c in others if c in used]
         wanted = F.col("kind").isin(list(kinds))
         df = df.withColumns({c: F.when(wanted, F.col(c)) for c in others})
     aggs = [F.min(F.struct("received_at", "kind", *others)).alias("__first")]
@@ -61,7 +75,9 @@ def first_copies(requests: DataFrame, kinds: Iterable[str] | None = None,
     out = df.groupBy("request_id").agg(*aggs)
     if kinds is not None:
         out = out.filter(F.col("__first.kind").isin(list(kinds)))
-    cols = ["request_id", "__first.received_at", *[f"__first.{c}" for c in df.columns if c not in ("request_id", "received_at")]]
+    cols = ["request_id", "__first.received_at", *[
+        F.lit(None).cast(df.schema[c].dataType).alias(c) if c in unread else f"__first.{c}"
+        for c in df.columns if c not in ("request_id", "received_at")]]
     if with_copies:
         cols.append("copies")
     return out.select(*cols)
