@@ -437,6 +437,14 @@ def discount_response(spark: SparkSession, path: str) -> DataFrame:
     return analysis.discount_response(_store(spark, path), setting(spark, "as_of"))
 
 
+def unsold_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.unsold_forecast(_store(spark, path), setting(spark, "as_of"))
+
+
+def deal_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    return analysis.deal_recommendations(_store(spark, path), setting(spark, "as_of"), int(setting(spark, "k")))
+
+
 def waste_report(spark: SparkSession, path: str) -> DataFrame:
     return analysis.waste_report(_store(spark, path), setting(spark, "as_of"))
 
