@@ -2,73 +2,52 @@
 
 Each request id is emitted once, from its earliest received copy, however
 late later copies come: the first micro-batch that sees an id emits the
-copy with the least arrival time among that batch's copies and remembers
-the id in keyed state. Each emitted request is routed to the accepted sink
-or, with its problem ('late', 'unknown_kind', 'missing_actor',
-'missing_field'), to the quarantine sink. Sinks are written per micro-batch
-id, so a replayed batch overwrites its own output: nothing is lost or
-repeated across a stop and restart from the checkpoint.
+copy with the least arrival time among that batch's copies, and later
+batches leave out the ids that the sinks already hold. Each emitted request is
+routed to the accepted sink or, with its problem ('late', 'unknown_kind',
+'missing_actor', 'missing_field'), to the quarantine sink. Sinks are written
+per micro-batch id, so a replayed batch overwrites its own output: nothing is
+lost or repeated across a stop and restart from the checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelflife.sources.requests import problem
+from shelflife.sources.requests import first_copies, problem
 from shelflife.sources.tables import SCHEMAS
 from shelflife.streaming.common import DEFAULT_DELAY_S, is_on_time, request_stream
 
-STRUCTS = ["delivery", "listing", "signup"]
-_FIELDS = [f for f in SCHEMAS["shop_requests"].fields]
-_FLAT = T.StructType([T.StructField(f.name, T.StringType() if f.name in STRUCTS else f.dataType)
-                      for f in _FIELDS] + [T.StructField("late", T.BooleanType())])
-
-
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches))
-    if state.exists:
-        return
-    state.update((True,))
-    yield rows.sort_values(["received_at"]).head(1)
+SINKS = ["accepted", "quarantine"]
 
 
-def first_copies_stream(stream: DataFrame, delay_s: int) -> DataFrame:
-    """One row per request id, its earliest received copy, with a lateness flag."""
-    flat = stream.select(*[F.to_json(f.name).alias(f.name) if f.name in STRUCTS else F.col(f.name)
-                           for f in _FIELDS], (~is_on_time(delay_s)).alias("late"))
-    return flat.groupBy("request_id").applyInPandasWithState(
-        _first_copy, _FLAT, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-
-
-def restore_structs(df: DataFrame) -> DataFrame:
-    cols = {f.name: f for f in _FIELDS}
-    return df.select(*[F.from_json(c, cols[c].dataType).alias(c) if c in STRUCTS else F.col(c)
-                       for c in df.columns])
+def _ids_before(spark: SparkSession, sink_dir: str, batch_id: int) -> DataFrame:
+    """The request ids that the micro-batches before ``batch_id`` emitted."""
+    parts = [spark.read.schema("request_id long, batch_id long").parquet(f"{sink_dir}/{name}") for name in SINKS]
+    return parts[0].unionByName(parts[1]).filter(F.col("batch_id") < batch_id).select("request_id")
 
 
 def start_request_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
                          delay_s: int = DEFAULT_DELAY_S, files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; accepted and quarantined requests land under ``sink_dir``."""
-    firsts = first_copies_stream(request_stream(spark, source_dir, files_per_trigger), delay_s)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = restore_structs(batch).withColumn(
-            "problem", F.when(F.col("late"), F.lit("late")).otherwise(problem(F.col("kind")))).drop("late")
-        judged = judged.withColumn("batch_id", F.lit(batch_id))
-        for name, cond in [("accepted", F.col("problem").isNull()), ("quarantine", F.col("problem").isNotNull())]:
+        new = first_copies(batch)
+        if batch_id:
+            new = new.join(_ids_before(batch.sparkSession, sink_dir, batch_id), "request_id", "left_anti")
+        judged = new.withColumn(
+            "problem", F.when(~is_on_time(delay_s), F.lit("late")).otherwise(problem(F.col("kind"))))
+        judged = judged.withColumn("batch_id", F.lit(batch_id)).persist()
+        for name, cond in zip(SINKS, [F.col("problem").isNull(), F.col("problem").isNotNull()], strict=True):
             (judged.filter(cond).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{sink_dir}/{name}"))
+        judged.unpersist()
 
-    writer = (firsts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
+    writer = (request_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -77,5 +56,5 @@ def ingested(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The ingest result so far: one row per request id with its problem."""
     schema = T.StructType(SCHEMAS["shop_requests"].fields + [T.StructField("problem", T.StringType()),
                                                            T.StructField("batch_id", T.LongType())])
-    parts = [spark.read.schema(schema).parquet(f"{sink_dir}/{name}") for name in ("accepted", "quarantine")]
+    parts = [spark.read.schema(schema).parquet(f"{sink_dir}/{name}") for name in SINKS]
     return parts[0].unionByName(parts[1]).select("request_id", "kind", "ts", "received_at", "problem")
