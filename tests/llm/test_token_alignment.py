@@ -71,6 +71,11 @@ def test_empty_table(documents):
     assert found(documents()) == []
 
 
+def test_counts_are_joined_once_per_pair(documents):
+    plan = align_tokens(documents("some text"), *default_vocabularies())._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("Generate explode(parts") < plan.find("Join ")
+
+
 def test_long_groups():
     # Ends alternate, so that all tokens but the last overlap in one chain.
     a, b = np.append(np.arange(2, 20_000, 2), 20_001), np.arange(1, 20_002, 2)
