@@ -17,13 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shelflife.sources.requests import first_copies, problem
+from shelflife.sources.requests import problem
 from shelflife.sources.tables import SCHEMAS
 from shelflife.streaming.common import DEFAULT_DELAY_S, is_on_time, request_stream
 
 SINKS = ["accepted", "quarantine"]
 
 
+def _earliest_copies(batch: DataFrame) -> DataFrame:
+    """One row per request id: the copy received first, and of several at one instant the one that stands first."""
+    order = F.struct(F.col("received_at").isNull(), "received_at", "place")
+    return (batch.withColumn("place", F.monotonically_increasing_id()).groupBy("request_id")
+            .agg(F.min_by(F.struct(*batch.columns), order).alias("copy")).select("copy.*"))
+
+
 def _ids_before(spark: SparkSession, sink_dir: str, batch_id: int) -> DataFrame:
     """The request ids that the micro-batches before ``batch_id`` emitted."""
     parts = [spark.read.schema("request_id long, batch_id long").parquet(f"{sink_dir}/{name}") for name in SINKS]
@@ -35,9 +42,10 @@ def start_request_ingest(spark: SparkSession, source_dir: str, sink_dir: str, ch
                          available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; accepted and quarantined requests land under ``sink_dir``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = first_copies(batch)
+        new = _earliest_copies(batch)
         if batch_id:
-            new = new.join(_ids_before(batch.sparkSession, sink_dir, batch_id), "request_id", "left_anti")
+            old = _ids_before(batch.sparkSession, sink_dir, batch_id)
+            new = new.join(old, new["request_id"].eqNullSafe(old["request_id"]), "left_anti")
         judged = new.withColumn(
             "problem", F.when(~is_on_time(delay_s), F.lit("late")).otherwise(problem(F.col("kind"))))
         judged = judged.withColumn("batch_id", F.lit(batch_id)).persist()
