@@ -81,3 +81,17 @@ def test_odd_rows_keep_their_columns(documents):
 def test_rows_that_share_a_doc_id_lose_their_own_lines_only(documents):
     docs = documents((1, "alpha beta\nonly here"), (1, "gamma delta\nalpha beta"), (-2, "gamma delta"), (2**62, "alpha beta\nlast"))
     assert sorted(r.text for r in drop_repeated_lines(docs).collect()) == ["", "alpha beta\nonly here", "gamma delta", "last"]
+
+
+def test_texts_are_read_five_times_at_most(spark, documents):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+    line = " ".join(f"w{i}" for i in range(30))
+    docs = documents((1, line), (2, line.replace("w7 ", "new ").replace("w20", "")), (3, "another line"))
+    counted = docs.mapInPandas(count, docs.schema)
+    assert sorted(r.text for r in drop_repeated_lines(counted).collect()) == ["", "another line", line]
+    assert read.value <= 5 * 3
