@@ -59,3 +59,17 @@ def test_empty_table(spark, documents):
     folder = tf.new_folder(spark)
     tf.write_token_files(documents(), folder, tf.default_tokenizer(), end_id=2)
     assert tf.read_token_files(spark, folder).count() == 0
+
+
+def test_a_repeated_word_is_looked_up_once():
+    class Counted(dict):
+        reads = 0
+
+        def __getitem__(self, word):
+            self.reads += 1
+            return super().__getitem__(word)
+
+    coder = tf.WordTokenizer(tf.default_tokenizer())
+    coder.words = Counted()
+    once, often = coder.encode(["word", " word\n" * 1000])
+    assert often == once * 1000 and coder.words.reads <= 2
