@@ -1,3 +1,4 @@
+import gc
 import os
 import zlib
 
@@ -73,3 +74,18 @@ def test_a_repeated_word_is_looked_up_once():
     coder.words = Counted()
     once, often = coder.encode(["word", " word\n" * 1000])
     assert often == once * 1000 and coder.words.reads <= 2
+
+
+def test_new_words_leave_nothing_for_the_garbage_collector():
+    tokenizer = tf.WordTokenizer(tf.default_tokenizer())
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    text = " ".join(a + b + c + "x" for a in letters for b in letters for c in letters)
+    tokenizer.encode(["a"])
+    gc.collect()
+    runs = []
+    gc.callbacks.append(lambda phase, _: runs.append(phase))
+    try:
+        assert len(tokenizer.encode([text])[0]) >= 4 * 26**3
+    finally:
+        gc.callbacks.pop()
+    assert runs.count("start") <= 2
